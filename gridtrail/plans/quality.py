@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
 from ..operators import quality as q
 from ..sources.tables import read_table
+from . import history
 from .history import REPORT_AS_OF, _as_timestamp
 
 
@@ -90,3 +94,80 @@ def manufacturer_scorecard(spark: SparkSession, base: str, as_of: str = REPORT_A
         "fill_percent",
         "valid_percent",
     )
+
+
+# The reports of the regular quality run, by name.
+QUALITY_RUN_REPORTS = [
+    "code_count_mismatches",
+    "invalid_date_cells",
+    "stale_sheets",
+    "flagged_yellow_dates",
+    "date_slips",
+    "fill_rate_by_manufacturer",
+    "date_validity_by_manufacturer",
+]
+
+
+def quality_reports(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> dict[str, DataFrame]:
+    return {
+        "code_count_mismatches": code_count_mismatches(spark, base),
+        "invalid_date_cells": invalid_date_cells(spark, base, as_of),
+        "stale_sheets": stale_sheets_report(spark, base, as_of),
+        "flagged_yellow_dates": flagged_yellow_dates(spark, base, as_of),
+        "date_slips": history.date_slips(spark, base),
+        "fill_rate_by_manufacturer": fill_rate_by_manufacturer(spark, base),
+        "date_validity_by_manufacturer": date_validity_by_manufacturer(spark, base, as_of),
+    }
+
+
+def stale_sheets_report(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return history.stale_sheets(spark, base, as_of)
+
+
+def _count_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("report"), "rows")
+              for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def schedule_quality_run(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Row counts of the seven quality reports."""
+    return _count_rows(quality_reports(spark, base, as_of))
+
+
+def publish_quality_run(spark: SparkSession, base: str, out_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Replace each report under ``out_dir/<report>`` fully; empty reports are written empty."""
+    reports = quality_reports(spark, base, as_of)
+    for name, df in reports.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return _count_rows({n: spark.read.parquet(os.path.join(out_dir, n)) for n in reports})
+
+
+BUNDLE_REPORTS = ["code_count_mismatches", "empty_cells_by_column"]
+SUMMARY_COLUMNS_SHOWN = 12
+
+
+def _summary(name: str, df: DataFrame) -> DataFrame:
+    cols = df.columns
+    listed = ", ".join(cols[:SUMMARY_COLUMNS_SHOWN]) + (", …" if len(cols) > SUMMARY_COLUMNS_SHOWN else "")
+    return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
+        F.lit(name).alias("title"), "n_rows", F.lit(len(cols)).cast("int").alias("n_columns"),
+        F.lit(listed).alias("column_list"),
+    )
+
+
+def schedule_quality_bundle(spark: SparkSession, base: str) -> DataFrame:
+    """One summary row per bundled report."""
+    reports = {"code_count_mismatches": code_count_mismatches(spark, base), "empty_cells_by_column": empty_cells_by_column(spark, base)}
+    return reduce(DataFrame.unionByName, [_summary(n, d) for n, d in reports.items()])
+
+
+def write_quality_bundle(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write each bundled report as its own output, then the summary table."""
+    reports = {"code_count_mismatches": code_count_mismatches(spark, base), "empty_cells_by_column": empty_cells_by_column(spark, base)}
+    for name, df in reports.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    written = {n: spark.read.parquet(os.path.join(out_dir, n)) for n in reports}
+    summary = reduce(DataFrame.unionByName, [_summary(n, d) for n, d in written.items()])
+    summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
+    return summary
