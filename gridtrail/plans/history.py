@@ -107,3 +107,33 @@ def parse_milestone_dates(spark: SparkSession, base: str) -> DataFrame:
         F.when(kind == "date", date).alias("date"),
     )
     return _as_timestamp(out, "created_at")
+
+
+# Latest schedule cells typed and classified with the SQL function catalog.
+CATALOG_SQL = """
+SELECT manuf, sheet_name, row_no, key, value, color,
+       color_name(color) AS color_name,
+       parse_schedule_date(value) AS date_value,
+       try_parse_int(value) AS int_value,
+       CASE key
+         WHEN 'po_no' THEN is_project_no(value)
+         WHEN 'lot' THEN is_digits(value)
+         WHEN 'size' THEN is_digits(value)
+         WHEN 'po_item' THEN is_po_item(value)
+         WHEN 'priority' THEN is_priority(value)
+         WHEN 'status' THEN is_status(value)
+       END AS passes_rule
+FROM latest_schedule_cells
+"""
+
+
+def sql_function_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The latest snapshots' cells run through the SQL function catalog."""
+    from ..functions.catalog import register
+
+    register(spark)
+    values, colors = _values(spark, base), _colors(spark, base)
+    keys = snap_ops.latest_snapshot_keys(values)
+    cells = cell_ops.schedule_cells(snap_ops.restrict_to(values, keys), snap_ops.restrict_to(colors, keys), exclude=())
+    cells.createOrReplaceTempView("latest_schedule_cells")
+    return spark.sql(CATALOG_SQL)
