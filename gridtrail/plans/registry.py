@@ -54,3 +54,25 @@ def key_constraint_check(spark: SparkSession, base: str) -> DataFrame:
 
     tables = {t: read_table(spark, base, t) for t in {t for t, _ in DECLARED_KEYS}}
     return check(tables)
+
+
+# The de-duplicated registry stated in SQL over registry_copies, used to test the job.
+DEDUPE_REGISTRY_SQL = """
+SELECT side, trim(valve_id) AS valve_id, max(seq) AS seq, count(*) AS copies
+FROM registry_copies
+WHERE valve_id IS NOT NULL AND trim(valve_id) <> ''
+GROUP BY side, trim(valve_id)
+"""
+
+# The key-constraint check stated in SQL over the side tables.
+KEY_CONSTRAINT_CHECK_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name,
+       (SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS duplicated_values,
+       (SELECT count(*) FROM {t} WHERE {c} IS NULL) AS null_rows
+"""
+    for t, c in [
+        ("portfolio", "record_id"), ("portfolio", "project_no"), ("submissions", "id"),
+        ("usage_requests", "request_id"), ("registry_copies", "valve_id"), ("project_folders", "name"),
+    ]
+)
