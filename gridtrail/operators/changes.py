@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import YELLOW, parse_date, project_of_sheet
 from ..sources.snapshots import CONTENT_SCHEMA, ROW_NUMBER_KEY, SHEET_KEY, SNAPSHOT_KEY, distinct_snapshots
 from .cells import rows_by_number
-from .snapshots import _ts, latest_snapshot_keys
+from .snapshots import _ts, latest_snapshot_keys, restrict_to
 
 
 def _row_no(e: Column) -> Column:
@@ -34,40 +34,43 @@ def snapshot_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def paired_contents(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Each snapshot's content next to its predecessor's content."""
-    snaps = distinct_snapshots(history).select(*SNAPSHOT_KEY, "content")
-    pairs = snapshot_pairs(history) if pairs is None else pairs
-    new = snaps.join(pairs, on=SNAPSHOT_KEY)
-    old = snaps.select(
-        *SHEET_KEY, F.col("created_at").alias("prev_created_at"), F.col("content").alias("prev_content")
-    )
-    return new.join(old, on=[*SHEET_KEY, "prev_created_at"])
-
-
 def cell_change_log(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Every cell whose value differs from the same row and key one snapshot earlier.
 
     Rows match on row number; keys present in only one of the rows are
     ignored, so a renamed key is not a change.  Item, quantity and codes
     come from the newer row.
+
+    Plan: the snapshots are unnested to rows and shuffled once, by
+    (sheet, row number); inside that partition a ``lag`` ordered by run
+    time gives the row's previous occurrence.  That occurrence only counts
+    when it belongs to the sheet's immediately earlier snapshot, which the
+    key-only pair table decides with a join on the (much smaller) changed
+    cells.  Exact repeats of a snapshot meet their copy with the same run
+    time and are skipped.  A hot sheet spreads over its row numbers.
+    ``pairs`` limits the result to given (snapshot, previous snapshot) pairs.
     """
-    pc = paired_contents(history, pairs).select(
-        *SNAPSHOT_KEY,
-        "prev_created_at",
-        rows_by_number(F.col("prev_content")).alias("old_rows"),
-        F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("row"),
-    )
-    rows = pc.select(
+    if pairs is None:
+        pairs = snapshot_pairs(history)
+    else:
+        wanted = pairs.select(*SNAPSHOT_KEY).unionByName(
+            pairs.select(*SHEET_KEY, F.col("prev_created_at").alias("created_at"))
+        )
+        history = restrict_to(history, wanted.distinct())
+    rows = history.select(*SNAPSHOT_KEY, F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("row")).select(
         *SNAPSHOT_KEY,
-        "prev_created_at",
-        "old_rows",
         _row_no(F.col("row")).alias("row_no"),
         F.map_filter("row", lambda k, v: k != F.lit(ROW_NUMBER_KEY)).alias("new"),
-    ).select(*SNAPSHOT_KEY, "prev_created_at", "row_no", "new", F.col("old_rows")[F.col("row_no")].alias("old")).where(F.col("old").isNotNull())
-    changed = rows.select(
+    )
+    w = Window.partitionBy(*SHEET_KEY, "row_no").orderBy("created_at")
+    with_prev = rows.select(
+        *SNAPSHOT_KEY, "row_no", "new",
+        F.lag("created_at").over(w).alias("row_prev_at"),
+        F.lag("new").over(w).alias("old"),
+    ).where(F.col("row_prev_at") < F.col("created_at"))
+    changed = with_prev.select(
         *SNAPSHOT_KEY,
-        "prev_created_at",
+        F.col("row_prev_at").alias("prev_created_at"),
         "row_no",
         "new",
         F.explode(
@@ -78,6 +81,7 @@ def cell_change_log(history: DataFrame, pairs: DataFrame | None = None) -> DataF
         ).alias("key"),
         "old",
     )
+    changed = changed.join(pairs.select(*SNAPSHOT_KEY, "prev_created_at"), on=[*SNAPSHOT_KEY, "prev_created_at"])
     qty = F.when(F.col("new")["qty_of_valves"].isNotNull(), F.col("new")["qty_of_valves"]).otherwise(
         F.col("new")["qty_of_pumps"]
     )
@@ -208,8 +212,12 @@ def changed_sheets(values: DataFrame, colors: DataFrame, as_of, baseline_days: i
         *SHEET_KEY, F.col("created_at").alias("baseline_at")
     )
     pairs = cur.join(base, on=SHEET_KEY)
-    v = distinct_snapshots(values).select(*SNAPSHOT_KEY, "content")
-    c = distinct_snapshots(colors).select(*SNAPSHOT_KEY, "content")
+    # Only the two snapshots of each sheet are read in full: current and baseline.
+    wanted = pairs.select(*SHEET_KEY, F.col("current_at").alias("created_at")).unionByName(
+        pairs.select(*SHEET_KEY, F.col("baseline_at").alias("created_at"))
+    )
+    v = distinct_snapshots(restrict_to(values, wanted)).select(*SNAPSHOT_KEY, "content")
+    c = distinct_snapshots(restrict_to(colors, wanted)).select(*SNAPSHOT_KEY, "content")
 
     def attach(df, src, at, name, how="inner"):
         s = src.select(*SHEET_KEY, F.col("created_at").alias(at), F.col("content").alias(name))

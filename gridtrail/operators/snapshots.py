@@ -45,11 +45,6 @@ def content_fingerprint(content: F.Column) -> F.Column:
     return F.sha2(F.to_json(canon), 256)
 
 
-def snapshot_sizes(history: DataFrame) -> DataFrame:
-    """Per physical row: the snapshot key and its number of sheet rows."""
-    return history.select(*SNAPSHOT_KEY, F.json_array_length("content").cast("int").alias("n_rows"))
-
-
 def snapshot_index(history: DataFrame) -> DataFrame:
     """One row per distinct snapshot with size, copy count and change flag.
 
@@ -81,23 +76,31 @@ def snapshot_index(history: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_keys(history: DataFrame, before=None) -> DataFrame:
-    """Each sheet's newest snapshot (optionally strictly before a cutoff).
+    """Each sheet's newest snapshot key (optionally strictly before a cutoff).
 
-    Copies of a snapshot are identical, so ``max_by`` needs no deduplication.
-    A cutoff becomes a filter on ``created_at`` that reaches the scan.
+    Only the three key columns are read, so the scan skips the content
+    column entirely; a cutoff becomes a filter that reaches the scan.
     """
-    sizes = snapshot_sizes(history)
+    keys = history.select(*SNAPSHOT_KEY)
     if before is not None:
-        sizes = sizes.where(F.col("created_at") < _ts(before))
-    return sizes.groupBy(*SHEET_KEY).agg(
-        F.max("created_at").alias("created_at"),
-        F.max_by("n_rows", "created_at").alias("n_rows"),
+        keys = keys.where(F.col("created_at") < _ts(before))
+    return keys.groupBy(*SHEET_KEY).agg(F.max("created_at").alias("created_at"))
+
+
+def with_sizes(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` with n_rows, parsed from the content of those snapshots only."""
+    sizes = (
+        restrict_to(history, keys)
+        .select(*SNAPSHOT_KEY, F.json_array_length("content").cast("int").alias("n_rows"))
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.max("n_rows").alias("n_rows"))
     )
+    return keys.join(sizes, on=SNAPSHOT_KEY, how="left")
 
 
 def latest_snapshots(history: DataFrame, as_of, fresh_days: int = 1) -> DataFrame:
     """Newest snapshot per sheet with ``fresh`` = newer than as_of - days."""
-    latest = latest_snapshot_keys(history)
+    latest = with_sizes(history, latest_snapshot_keys(history))
     cutoff = _ts(as_of) - F.expr(f"INTERVAL {int(fresh_days)} DAYS")
     return latest.select(
         "manuf",
@@ -110,14 +113,25 @@ def latest_snapshots(history: DataFrame, as_of, fresh_days: int = 1) -> DataFram
 
 def snapshot_as_of(history: DataFrame, cutoff) -> DataFrame:
     """Newest snapshot per sheet strictly before ``cutoff``."""
-    return latest_snapshot_keys(history, before=cutoff).select("manuf", "sheet_name", "created_at", "n_rows")
+    keys = latest_snapshot_keys(history, before=cutoff)
+    return with_sizes(history, keys).select("manuf", "sheet_name", "created_at", "n_rows")
+
+
+# Largest number of snapshot keys shipped to every task for a semi-join
+# (three columns, well under 100 MB); above it the semi-join shuffles.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def restrict_to(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``history`` whose snapshot key is in ``keys`` (a semi-join).
 
-    ``keys`` is the small index, one row per sheet, so the planner can
-    broadcast it when statistics prove it small; otherwise it is a
-    shuffled semi-join on the snapshot key.
+    ``keys`` has one row per sheet (or per chosen snapshot), which is far
+    smaller than the history.  It is counted first - a key-only scan - and
+    broadcast when it holds at most ``MAX_BROADCAST_KEYS`` rows, so the
+    history's content is filtered in place instead of being shuffled.
+    Beyond that bound the semi-join shuffles on the snapshot key.
     """
-    return history.join(keys.select(*SNAPSHOT_KEY), on=SNAPSHOT_KEY, how="left_semi")
+    k = keys.select(*SNAPSHOT_KEY)
+    if k.count() <= MAX_BROADCAST_KEYS:
+        k = F.broadcast(k)
+    return history.join(k, on=SNAPSHOT_KEY, how="left_semi")
