@@ -46,30 +46,32 @@ def cell_values(history: DataFrame) -> DataFrame:
     )
 
 
-def paired_snapshots(values: DataFrame, colors: DataFrame, how: str = "inner") -> DataFrame:
-    """Value and colour snapshots side by side on the snapshot key."""
-    v = distinct_snapshots(values).select(*SNAPSHOT_KEY, F.col("content").alias("v_content"))
-    c = distinct_snapshots(colors).select(*SNAPSHOT_KEY, F.col("content").alias("c_content"))
-    return v.join(c, on=SNAPSHOT_KEY, how=how)
+def sheet_rows(history: DataFrame) -> DataFrame:
+    """One row per (snapshot, row_no): the row's values without ``_row_number``.
+
+    Exact repeats of a snapshot are removed at row grain, keyed by
+    (snapshot, row_no); joins on the same key then reuse that partitioning.
+    """
+    rows = history.select(*SNAPSHOT_KEY, F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("obj"))
+    return rows.select(
+        *SNAPSHOT_KEY, _row_no(F.col("obj")).alias("row_no"), _without_row_number(F.col("obj")).alias("vals")
+    ).dropDuplicates([*SNAPSHOT_KEY, "row_no"])
 
 
 def schedule_cells(values: DataFrame, colors: DataFrame, exclude=("comments",)) -> DataFrame:
-    """Each stored value with its stored colour (inner match on row and key)."""
-    pairs = paired_snapshots(values, colors).select(
-        *SNAPSHOT_KEY,
-        F.from_json("v_content", CONTENT_SCHEMA).alias("v_rows"),
-        rows_by_number(F.col("c_content")).alias("c_rows"),
-    )
-    rows = pairs.select(*SNAPSHOT_KEY, "c_rows", F.explode("v_rows").alias("obj"))
-    rows = rows.select(
-        *SNAPSHOT_KEY,
-        _row_no(F.col("obj")).alias("row_no"),
-        F.col("obj")["po_item"].alias("po_item"),
-        _without_row_number(F.col("obj")).alias("vals"),
-        F.col("c_rows")[_row_no(F.col("obj"))].alias("crow"),
-    ).where(F.col("crow").isNotNull())
+    """Each stored value with its stored colour (inner match on row and key).
+
+    Values and colours are unnested to rows and joined on (snapshot,
+    row_no); both sides are hash-partitioned on that key by their
+    de-duplication, so the join adds no shuffle.  Cells are exploded from
+    the value row and look their colour up in the matching colour row.
+    """
+    v = sheet_rows(values)
+    c = sheet_rows(colors).withColumnRenamed("vals", "crow")
+    rows = v.join(c, on=[*SNAPSHOT_KEY, "row_no"])
     cells = rows.select(
-        *SNAPSHOT_KEY, "row_no", "po_item", "crow", F.explode("vals").alias("key", "value")
+        *SNAPSHOT_KEY, "row_no", F.col("vals")["po_item"].alias("po_item"), "crow",
+        F.explode("vals").alias("key", "value"),
     )
     if exclude:
         cells = cells.where(~F.col("key").isin(list(exclude)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import YELLOW, parse_date, project_of_sheet
 from ..sources.snapshots import CONTENT_SCHEMA, ROW_NUMBER_KEY, SHEET_KEY, SNAPSHOT_KEY, distinct_snapshots
-from .cells import rows_by_number
+from .cells import sheet_rows
 from .snapshots import _ts, latest_snapshot_keys, restrict_to
 
 
@@ -203,8 +203,9 @@ def _live_row_changed(cur_v, cur_c, base_v, base_c) -> Column:
 def changed_sheets(values: DataFrame, colors: DataFrame, as_of, baseline_days: int = 14) -> DataFrame:
     """Latest snapshot against the newest one before ``as_of - baseline_days``.
 
-    Four contents per sheet meet in one row (current and baseline values
-    and colours); rows whose status is exactly ``Live`` in both compare.
+    Only the current and baseline snapshots are read in full.  Their rows
+    (values and colours) are joined on (sheet, row_no); rows whose status
+    is exactly ``Live`` in both compare.
     """
     cur = latest_snapshot_keys(values).select(*SHEET_KEY, F.col("created_at").alias("current_at"))
     cutoff = _ts(as_of) - F.expr(f"INTERVAL {int(baseline_days)} DAYS")
@@ -216,34 +217,17 @@ def changed_sheets(values: DataFrame, colors: DataFrame, as_of, baseline_days: i
     wanted = pairs.select(*SHEET_KEY, F.col("current_at").alias("created_at")).unionByName(
         pairs.select(*SHEET_KEY, F.col("baseline_at").alias("created_at"))
     )
-    v = distinct_snapshots(restrict_to(values, wanted)).select(*SNAPSHOT_KEY, "content")
-    c = distinct_snapshots(restrict_to(colors, wanted)).select(*SNAPSHOT_KEY, "content")
-
-    def attach(df, src, at, name, how="inner"):
-        s = src.select(*SHEET_KEY, F.col("created_at").alias(at), F.col("content").alias(name))
-        return df.join(s, on=[*SHEET_KEY, at], how=how)
-
-    j = attach(pairs, v, "current_at", "cur_v")
-    j = attach(j, v, "baseline_at", "base_v")
-    j = attach(j, c, "current_at", "cur_c", "left")
-    j = attach(j, c, "baseline_at", "base_c", "left")
-    rows = j.select(
-        *SHEET_KEY,
-        "current_at",
-        "baseline_at",
-        rows_by_number(F.col("base_v")).alias("bv"),
-        rows_by_number(F.col("cur_c")).alias("cc"),
-        rows_by_number(F.col("base_c")).alias("bc"),
-        F.explode(F.from_json("cur_v", CONTENT_SCHEMA)).alias("row"),
-    ).select(
-        *SHEET_KEY,
-        "current_at",
-        "baseline_at",
-        F.map_filter("row", lambda k, v: k != F.lit(ROW_NUMBER_KEY)).alias("r_cur"),
-        F.col("bv")[_row_no(F.col("row"))].alias("r_base"),
-        F.col("cc")[_row_no(F.col("row"))].alias("c_cur"),
-        F.col("bc")[_row_no(F.col("row"))].alias("c_base"),
-    )
+    v = sheet_rows(restrict_to(values, wanted))
+    c = sheet_rows(restrict_to(colors, wanted))
+
+    def side(src, at, name):
+        return src.select(*SHEET_KEY, F.col("created_at").alias(at), "row_no", F.col("vals").alias(name))
+
+    # Row-level joins on (sheet, run, row_no): each side is unnested once, nothing carries a whole snapshot.
+    j = pairs.join(side(v, "current_at", "r_cur"), on=[*SHEET_KEY, "current_at"])
+    j = j.join(side(v, "baseline_at", "r_base"), on=[*SHEET_KEY, "baseline_at", "row_no"], how="left")
+    j = j.join(side(c, "current_at", "c_cur"), on=[*SHEET_KEY, "current_at", "row_no"], how="left")
+    rows = j.join(side(c, "baseline_at", "c_base"), on=[*SHEET_KEY, "baseline_at", "row_no"], how="left")
     live = (F.col("r_cur")["status"] == "Live") & (F.col("r_base")["status"] == "Live")
     flagged = rows.select(
         *SHEET_KEY,
