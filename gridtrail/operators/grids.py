@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import expand_codes
+from ..session import ensure_checkpoint_dir
 
 TAB_KEY = ["fetched_at", "manuf", "sheet"]
 ANCHOR = "PO No."
@@ -75,6 +76,23 @@ def locate_header(grids: DataFrame, manufacturers: DataFrame) -> DataFrame:
     )
 
 
+def _written(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def tab_layout(grids: DataFrame, manufacturers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Header location per tab and the kept column names, each computed once.
+
+    Both are small (one row per tab, one per kept column) and every later
+    pass over the cells needs them; they are checkpointed so that those
+    passes read them instead of deriving them from the grid again.
+    """
+    loc = _written(locate_header(grids, manufacturers))
+    names = _written(header_names(grids, manufacturers, loc))
+    return loc, names
+
+
 def normalise_name(text: Column) -> Column:
     t = F.regexp_replace(text, "\n", " ")
     t = F.regexp_replace(t, r"[^A-Za-z0-9 _]", "")
@@ -87,7 +105,7 @@ def _texts(cells: Column) -> Column:
 
 
 def header_names(grids: DataFrame, manufacturers: DataFrame, located: DataFrame | None = None) -> DataFrame:
-    loc = locate_header(grids, manufacturers) if located is None else located
+    loc = _written(locate_header(grids, manufacturers)) if located is None else located
     ok = loc.where(F.col("status") == "ok").select(*TAB_KEY, "header_row", "depth")
     g = grids.select(*TAB_KEY, "row_idx", "cells").dropDuplicates([*TAB_KEY, "row_idx"])
     top = g.join(ok, on=TAB_KEY).where(F.col("row_idx") == F.col("header_row")).select(
@@ -146,8 +164,12 @@ def color_text(fmt: Column) -> Column:
 
 def decode_cells(grids: DataFrame, manufacturers: DataFrame, located=None, names=None) -> DataFrame:
     """Data cells of readable tabs at kept columns: row_no, col_idx, value, color."""
-    loc = locate_header(grids, manufacturers) if located is None else located
-    names = header_names(grids, manufacturers, loc) if names is None else names
+    if located is None:
+        loc, all_names = tab_layout(grids, manufacturers)
+        names = all_names if names is None else names
+    else:
+        loc = located
+        names = _written(header_names(grids, manufacturers, loc)) if names is None else names
     ok = loc.where(F.col("status") == "ok").select(*TAB_KEY, "data_start")
     g = grids.select(*TAB_KEY, "row_idx", "cells").dropDuplicates([*TAB_KEY, "row_idx"])
     rows = g.join(ok, on=TAB_KEY)
@@ -156,13 +178,16 @@ def decode_cells(grids: DataFrame, manufacturers: DataFrame, located=None, names
     span = ok.join(last, on=TAB_KEY).where(F.col("last_row") >= F.col("data_start"))
     positions = span.select(*TAB_KEY, "data_start", F.explode(F.sequence("data_start", "last_row")).alias("row_idx"))
     grid = positions.join(rows.drop("data_start"), on=[*TAB_KEY, "row_idx"], how="left")
-    cols = names.select(*TAB_KEY, "col_idx")
-    cells = grid.join(cols, on=TAB_KEY).select(
+    # One small array of kept column positions per tab; each row picks its cells in place.
+    col_sets = names.groupBy(*TAB_KEY).agg(F.array_sort(F.collect_set("col_idx")).alias("cols"))
+    picked = grid.join(col_sets, on=TAB_KEY).select(
         *TAB_KEY,
         (F.col("row_idx") - F.col("data_start") + 1).cast("int").alias("row_no"),
-        "col_idx",
-        F.try_element_at("cells", F.col("col_idx") + 1).alias("cell"),
+        F.explode(
+            F.transform("cols", lambda i: F.struct(i.alias("col_idx"), F.try_element_at(F.col("cells"), i + 1).alias("cell")))
+        ).alias("p"),
     )
+    cells = picked.select(*TAB_KEY, "row_no", F.col("p.col_idx").alias("col_idx"), F.col("p.cell").alias("cell"))
     present = F.col("cell").isNotNull() & (F.col("cell.value").isNotNull() | F.col("cell.format").isNotNull())
     return cells.select(
         *TAB_KEY,
@@ -183,8 +208,7 @@ def expanded_codes(decoded: DataFrame, names: DataFrame, manufacturers: DataFram
 
 def stored_cells(grids: DataFrame, manufacturers: DataFrame) -> DataFrame:
     """Cells of every loadable tab, named and decoded, kks codes expanded."""
-    loc = locate_header(grids, manufacturers)
-    names = header_names(grids, manufacturers, loc)
+    loc, names = tab_layout(grids, manufacturers)
     good = names.where("ok")
     decoded = decode_cells(grids, manufacturers, loc, good)
     layouts = _layouts(manufacturers)
@@ -203,8 +227,7 @@ def stored_cells(grids: DataFrame, manufacturers: DataFrame) -> DataFrame:
 
 
 def rejected_tabs(grids: DataFrame, manufacturers: DataFrame) -> DataFrame:
-    loc = locate_header(grids, manufacturers)
-    names = header_names(grids, manufacturers, loc)
+    loc, names = tab_layout(grids, manufacturers)
     clash = names.where(~F.col("ok")).select(*TAB_KEY).distinct().withColumn("reason", F.lit("name_clash"))
     bad = loc.where(F.col("status") != "ok").select(*TAB_KEY, F.col("status").alias("reason"))
     return bad.unionByName(clash)

@@ -34,8 +34,8 @@ def decode_cell_colors(spark: SparkSession, base: str) -> DataFrame:
 
 def expand_equipment_codes(spark: SparkSession, base: str) -> DataFrame:
     grids, manufs = _in(spark, base)
-    names = g.header_names(grids, manufs)
-    return g.expanded_codes(g.decode_cells(grids, manufs, names=names), names, manufs)
+    loc, names = g.tab_layout(grids, manufs)
+    return g.expanded_codes(g.decode_cells(grids, manufs, loc, names), names, manufs)
 
 
 def ingest_schedule_grids(spark: SparkSession, base: str) -> DataFrame:
