@@ -137,3 +137,28 @@ def sql_function_catalog(spark: SparkSession, base: str) -> DataFrame:
     cells = cell_ops.schedule_cells(snap_ops.restrict_to(values, keys), snap_ops.restrict_to(colors, keys), exclude=())
     cells.createOrReplaceTempView("latest_schedule_cells")
     return spark.sql(CATALOG_SQL)
+
+
+# Newest snapshot per sheet, stated in SQL over schedule_values, used to test the job.
+LATEST_SNAPSHOTS_SQL = """
+WITH latest AS (
+  SELECT manuf, sheet_name, max(created_at) AS created_at FROM schedule_values GROUP BY manuf, sheet_name
+)
+SELECT l.manuf, l.sheet_name, CAST(l.created_at AS TIMESTAMP) AS created_at,
+       (SELECT CAST(max(json_array_length(v.content)) AS INTEGER) FROM schedule_values v
+         WHERE v.manuf = l.manuf AND v.sheet_name = l.sheet_name AND v.created_at = l.created_at) AS n_rows,
+       l.created_at > TIMESTAMP '2026-02-12 15:00:00' AS fresh
+FROM latest l
+"""
+
+# Newest snapshot per sheet before the two-week cutoff, stated in SQL.
+SNAPSHOT_AS_OF_SQL = """
+WITH base AS (
+  SELECT manuf, sheet_name, max(created_at) AS created_at FROM schedule_values
+  WHERE created_at < TIMESTAMP '2026-01-30 15:00:00' GROUP BY manuf, sheet_name
+)
+SELECT b.manuf, b.sheet_name, CAST(b.created_at AS TIMESTAMP) AS created_at,
+       (SELECT CAST(max(json_array_length(v.content)) AS INTEGER) FROM schedule_values v
+         WHERE v.manuf = b.manuf AND v.sheet_name = b.sheet_name AND v.created_at = b.created_at) AS n_rows
+FROM base b
+"""

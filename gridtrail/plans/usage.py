@@ -100,3 +100,9 @@ def produce_usage_reports(spark: SparkSession, base: str, out_dir: str) -> DataF
         df.write.mode("append").partitionBy("request_id").parquet(os.path.join(out_dir, "reports", name))
     result.select("request_id", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(flags)
     return result
+
+
+# Requests still waiting for their report, stated in SQL.
+UNPROCESSED_REQUESTS_SQL = """
+SELECT request_id, po_no, created_at FROM usage_requests WHERE processed IS NULL OR NOT processed
+"""

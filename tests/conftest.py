@@ -33,3 +33,12 @@ def small(data_dir) -> str:
 @pytest.fixture(scope="session")
 def medium(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """The small tables with nulls, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path

@@ -15,7 +15,7 @@ def _row(side, seq, key, **attrs):
     return (side, seq, key, *[attrs.get(a) for a in reg.ATTRIBUTES])
 
 
-@pytest.mark.parametrize("sf", ["small", "medium"])
+@pytest.mark.parametrize("sf", ["small", "medium", "odd"])
 def test_dedupe_matches_sql(spark, sf, request):
     base = request.getfixturevalue(sf)
     got, want = same_rows(plans.dedupe_registry(spark, base), duck(plans.DEDUPE_REGISTRY_SQL, base, ["registry_copies"])[1])
