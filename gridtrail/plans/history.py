@@ -162,3 +162,19 @@ SELECT b.manuf, b.sheet_name, CAST(b.created_at AS TIMESTAMP) AS created_at,
          WHERE v.manuf = b.manuf AND v.sheet_name = b.sheet_name AND v.created_at = b.created_at) AS n_rows
 FROM base b
 """
+
+
+def publish_sheet_last_change(spark: SparkSession, base: str, out_dir: str) -> None:
+    """One report folder per manufacturer present; folders of absent manufacturers stay as they are."""
+    (
+        sheet_last_change_by_manufacturer(spark, base)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("manuf")
+        .parquet(out_dir)
+    )
+
+
+def publish_shift_register(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Replace the published register completely; an empty result writes an empty register."""
+    shift_register_export(spark, base).write.mode("overwrite").parquet(out_dir)

@@ -171,3 +171,10 @@ def write_quality_bundle(spark: SparkSession, base: str, out_dir: str) -> DataFr
     summary = reduce(DataFrame.unionByName, [_summary(n, d) for n, d in written.items()])
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
     return summary
+
+
+def quarantine_rows(spark: SparkSession, base: str, valid_out: str, quarantine_out: str) -> None:
+    """Split checked rows: passing rows to ``valid_out``, failing ones with their rule names to ``quarantine_out``."""
+    checked = validate_schedule_rows(spark, base).checkpoint()
+    checked.where("valid").drop("failed").write.mode("append").parquet(valid_out)
+    checked.where(~F.col("valid")).write.mode("append").parquet(quarantine_out)

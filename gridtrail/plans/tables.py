@@ -95,3 +95,34 @@ def upsert_version(spark: SparkSession, batch: DataFrame, key: str, registry: st
         merged = good.dropDuplicates([key])
     merged.write.mode("errorifexists").parquet(out)
     return out
+
+
+# Characters parquet does not allow in column names; they are written as %XX.
+_NOT_IN_COLUMN_NAMES = " ,;{}()\n\t=%"
+
+
+def column_name(field: str) -> str:
+    """The master-table column of a sheet field: ``field_`` + the field, unsafe characters as %XX."""
+    return "field_" + "".join(f"%{ord(ch):02X}" if ch in _NOT_IN_COLUMN_NAMES else ch for ch in field)
+
+
+def upsert_master_schedule(spark: SparkSession, base: str, registry: str, version: str, as_of: str = REPORT_AS_OF) -> str:
+    """Upsert the batch into a new master-schedule version, one text column per field.
+
+    The field names of the batch come from ``master_schema_columns`` (one
+    row per distinct field, bounded by the sheets' width); fields the
+    master lacks become new text columns, and rows are upserted by
+    ``upsert_key`` without deleting any.
+    """
+    master = master_schedule_upsert(spark, base, as_of).checkpoint()
+    fields = [r["field"] for r in typed.schema_columns(master).select("field").collect()]
+    flat = master.select(
+        "upsert_key", "manuf_sheet", "row_no", "snapshot_date", "project_record_id",
+        *[F.col("fields")[f].alias(column_name(f)) for f in sorted(fields)],
+    )
+    return upsert_version(spark, flat, "upsert_key", registry, version)
+
+
+def upsert_code_registry(spark: SparkSession, base: str, registry: str, version: str, as_of: str = REPORT_AS_OF) -> str:
+    """Upsert the batch of code entries into a new code-registry version by ``reg_key``."""
+    return upsert_version(spark, code_registry_upsert(spark, base, as_of), "reg_key", registry, version)
