@@ -69,8 +69,10 @@ def manufacturer_scorecard(spark: SparkSession, base: str, as_of: str = REPORT_A
     colors = _t(spark, base, "schedule_colors")
     stages = _t(spark, base, "project_stages")
     manufs = _t(spark, base, "manufacturers").select(F.col("name").alias("manuf"))
-    slips = change_ops.date_slips(change_ops.cell_change_log(values))
     cut = change_ops._ts(as_of) - F.expr("INTERVAL 14 DAYS")
+    # Only pairs whose newer snapshot lies in the last two weeks are compared.
+    recent = change_ops.snapshot_pairs(values).where(F.col("created_at") > cut)
+    slips = change_ops.date_slips(change_ops.cell_change_log(values, recent))
 
     def count_by(df, name):
         return df.groupBy("manuf").agg(F.count(F.lit(1)).alias(name))
