@@ -12,6 +12,7 @@ from ..operators import quality as quality_ops
 from ..operators import snapshots as snap_ops
 from ..sources.snapshots import SNAPSHOT_KEY
 from ..sources.tables import read_table
+from ..sources.versions import write_version
 
 # Reporting instant of the history and the two-week baseline cutoff.
 REPORT_AS_OF = "2026-02-13 15:00:00"
@@ -164,17 +165,16 @@ FROM base b
 """
 
 
-def publish_sheet_last_change(spark: SparkSession, base: str, out_dir: str) -> None:
-    """One report folder per manufacturer present; folders of absent manufacturers stay as they are."""
-    (
-        sheet_last_change_by_manufacturer(spark, base)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("manuf")
-        .parquet(out_dir)
-    )
+def publish_sheet_last_change(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Publish one report per manufacturer present as a new version.
+
+    Readers use ``read_latest_per(spark, out_dir, "manuf")``: each
+    manufacturer's newest report wins, and manufacturers absent from this
+    run keep their earlier report untouched.
+    """
+    return write_version(sheet_last_change_by_manufacturer(spark, base), out_dir, partition_by=["manuf"])
 
 
-def publish_shift_register(spark: SparkSession, base: str, out_dir: str) -> None:
-    """Replace the published register completely; an empty result writes an empty register."""
-    shift_register_export(spark, base).write.mode("overwrite").parquet(out_dir)
+def publish_shift_register(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Publish the whole register as the newest version; an empty result publishes an empty register."""
+    return write_version(shift_register_export(spark, base), out_dir)

@@ -9,6 +9,7 @@ from ..operators import portfolio as pf
 from ..operators import quality as q
 from ..operators.ordering import number_rows
 from ..sources.tables import read_table
+from ..sources.versions import write_version
 
 
 def portfolio_type_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -54,14 +55,15 @@ def commercial_dashboard_run(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def publish_dashboard(spark: SparkSession, base: str, out_dir: str) -> None:
-    """Replace the dashboard tables with today's reports.
+def publish_dashboard(spark: SparkSession, base: str, out_dir: str) -> str:
+    """Publish today's dashboard tables as one new version.
 
     One write job computes all three reports from a single read of each
-    input; the output folder is overwritten as a whole, one sub-folder per
-    report, so no stale rows of an earlier run survive.
+    input, one sub-folder per report.  Readers take the newest version
+    (``read_latest``), so every report is replaced as a whole and no row
+    of an earlier run shows through.
     """
-    commercial_dashboard_run(spark, base).write.mode("overwrite").partitionBy("report").parquet(out_dir)
+    return write_version(commercial_dashboard_run(spark, base), out_dir, partition_by=["report"])
 
 
 # Lead fields built from the order tables: each export column and its source.
@@ -105,9 +107,9 @@ def leads_export(spark: SparkSession, base: str, owner: str = LEAD_OWNER) -> Dat
     return out.select("position", *[c for c in mine.columns])
 
 
-def write_leads_export(spark: SparkSession, base: str, out_dir: str, owner: str = LEAD_OWNER) -> None:
-    """Replace the export body; the header row is the file's column names."""
-    leads_export(spark, base, owner).orderBy("position").write.mode("overwrite").option("header", True).csv(out_dir)
+def write_leads_export(spark: SparkSession, base: str, out_dir: str, owner: str = LEAD_OWNER) -> str:
+    """Publish the export as a new version of CSV files with the header row; the body is today's leads."""
+    return write_version(leads_export(spark, base, owner).orderBy("position"), out_dir, fmt="csv", header=True)
 
 
 # The leads export stated in SQL over the same tables, used to test the job.

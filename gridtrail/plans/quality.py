@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import changes as change_ops
 from ..operators import quality as q
 from ..sources.tables import read_table
+from ..sources.versions import write_version
 from . import history
 from .history import REPORT_AS_OF, _as_timestamp
 
@@ -138,11 +139,14 @@ def schedule_quality_run(spark: SparkSession, base: str, as_of: str = REPORT_AS_
 
 
 def publish_quality_run(spark: SparkSession, base: str, out_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Replace each report under ``out_dir/<report>`` fully; empty reports are written empty."""
+    """Publish each report as the newest version under ``out_dir/<report>``; empty reports are written empty.
+
+    Readers take the newest version (``read_latest``), which replaces the
+    previous report as a whole; nothing earlier is rewritten.
+    """
     reports = quality_reports(spark, base, as_of)
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    return _count_rows({n: spark.read.parquet(os.path.join(out_dir, n)) for n in reports})
+    written = {name: write_version(df, os.path.join(out_dir, name)) for name, df in reports.items()}
+    return _count_rows({n: spark.read.parquet(v) for n, v in written.items()})
 
 
 BUNDLE_REPORTS = ["code_count_mismatches", "empty_cells_by_column"]
@@ -167,11 +171,10 @@ def schedule_quality_bundle(spark: SparkSession, base: str) -> DataFrame:
 def write_quality_bundle(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write each bundled report as its own output, then the summary table."""
     reports = {"code_count_mismatches": code_count_mismatches(spark, base), "empty_cells_by_column": empty_cells_by_column(spark, base)}
-    for name, df in reports.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    written = {n: spark.read.parquet(os.path.join(out_dir, n)) for n in reports}
+    paths = {name: write_version(df, os.path.join(out_dir, name)) for name, df in reports.items()}
+    written = {n: spark.read.parquet(v) for n, v in paths.items()}
     summary = reduce(DataFrame.unionByName, [_summary(n, d) for n, d in written.items()])
-    summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
+    write_version(summary, os.path.join(out_dir, "summary"))
     return summary
 
 

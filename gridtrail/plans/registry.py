@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import registry as reg
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from ..sources.versions import write_version
 
 
 def _copies(spark, base):
@@ -29,12 +31,12 @@ def registry_two_way_sync(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_registry_sync(spark: SparkSession, base: str, sheet_out: str, base_out: str) -> dict:
-    """Write the merged registry to both sides, sorted by key, and return the summary.
+    """Publish the merged registry to both sides, sorted by key, and return the summary.
 
     Both copies are read before anything is written: if either read fails
     the exception stops the sync and neither side changes.  The merge is
-    written once to the sheet side and that written table is copied to the
-    base side, so both end byte-for-byte equal without recomputing.
+    checkpointed once and written as a new version on each side (readers
+    take the newest), so both sides hold the same rows.
     """
     copies = _copies(spark, base)
     present = {r["side"] for r in copies.select("side").distinct().collect()}
@@ -42,9 +44,10 @@ def run_registry_sync(spark: SparkSession, base: str, sheet_out: str, base_out:
     if missing:
         raise RuntimeError(f"registry side(s) not readable: {sorted(missing)}")
     compared = reg.compare(reg.dedupe(copies))
-    merged = reg.merged_registry(compared).drop("action").orderBy("valve_id")
-    merged.write.mode("overwrite").parquet(sheet_out)
-    spark.read.parquet(sheet_out).write.mode("overwrite").parquet(base_out)
+    ensure_checkpoint_dir(spark)
+    merged = reg.merged_registry(compared).drop("action").orderBy("valve_id").checkpoint()
+    write_version(merged, sheet_out)
+    write_version(merged, base_out)
     summary = reg.diff_summary(reg.registry_diff(compared)).first().asDict()
     return summary
 

@@ -76,7 +76,7 @@ def upsert_version(spark: SparkSession, batch: DataFrame, key: str, registry: st
     out = os.path.join(registry, version)
     versions = sorted(v for v in os.listdir(registry) if not v.endswith("_rejected")) if os.path.isdir(registry) else []
     good = batch.where(F.col(key).isNotNull())
-    batch.where(F.col(key).isNull()).write.mode("overwrite").parquet(out + "_rejected")
+    batch.where(F.col(key).isNull()).write.mode("errorifexists").parquet(out + "_rejected")
     if versions:
         old = spark.read.parquet(os.path.join(registry, versions[-1]))
         cols = list(dict.fromkeys(old.columns + good.columns))

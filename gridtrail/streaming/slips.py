@@ -2,22 +2,23 @@
 
 Arriving snapshot rows are processed per micro-batch (``foreachBatch``):
 
-1. the batch's snapshots are written to the store under a folder named by
-   the batch id, overwriting it, so a batch replayed after a failure
-   leaves one copy;
+1. the batch's snapshots are appended to the store under a folder named
+   by the batch id; a batch replayed after a failure appends an exact
+   repeat, which counts once like any repeated snapshot;
 2. for the sheets the batch touches, the snapshot keys in the store (keys
    only, no content) give the consecutive pairs; pairs with a new
    snapshot on either side are the ones to compute, and a pair that a
    late snapshot splits is no longer consecutive and is withdrawn;
 3. the slips of the new pairs are computed from the contents of just
    those snapshots and merged with the kept slips of the sheet;
-4. the touched sheets' slip partitions are replaced (dynamic partition
-   overwrite).  A marker row per touched sheet makes sure a sheet whose
-   slips all disappeared still has its partition replaced.
+4. the touched sheets' complete slips are appended as ``slips/batch=<id>``
+   together with a marker row per touched sheet; a sheet's current slips
+   are those of the newest batch whose marker names it, so a sheet whose
+   slips all disappeared is current with none.  Nothing is rewritten.
 
 Progress lives in the stream's checkpoint; a restart replays at most the
-unfinished batch, whose writes are idempotent, so nothing is lost or
-doubled.  An exact repeat of a stored snapshot changes no pair and adds
+unfinished batch, whose outputs only repeat rows exactly, so nothing is
+lost or doubled.  An exact repeat of a stored snapshot changes no pair and adds
 nothing.
 """
 
@@ -65,7 +66,7 @@ class SlipWatch:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         rows = batch.select(*SNAPSHOT_KEY, "content")
-        rows.write.mode("overwrite").parquet(os.path.join(self.store, f"batch={batch_id}"))
+        rows.write.mode("append").parquet(os.path.join(self.store, f"batch={batch_id}"))
         store = spark.read.parquet(self.store).select(*SNAPSHOT_KEY, "content")
         touched = rows.select(*SHEET_KEY).distinct()
         new_keys = rows.select(*SNAPSHOT_KEY).distinct()
@@ -80,16 +81,25 @@ class SlipWatch:
         still_valid = flagged.where(F.col("_new").isNull() & F.col("_prev_new").isNull()).select(*PAIR)
         fresh = pair_slips(store.join(touched, on=SHEET_KEY, how="left_semi"), to_compute)
         parts = [fresh]
-        if os.path.exists(self.slips):
-            old = spark.read.parquet(self.slips).where(F.col("key").isNotNull()).join(touched, on=SHEET_KEY, how="left_semi")
-            parts.append(old.join(still_valid, on=PAIR, how="left_semi").select(*fresh.columns))
+        current = self._current()
+        if current is not None:
+            old = current.where(F.col("key").isNotNull()).join(touched, on=SHEET_KEY, how="left_semi")
+            parts.append(old.join(still_valid, on=PAIR, how="left_semi").select(*fresh.columns).distinct())
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         markers = touched.select(
             *[F.lit(None).cast(t).alias(c) for c, t in [("created_at", "timestamp"), ("prev_created_at", "timestamp")]],
             *SHEET_KEY,
         )
         out = merged.unionByName(markers, allowMissingColumns=True).checkpoint()
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SHEET_KEY).parquet(self.slips)
+        out.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
+
+    def _current(self) -> DataFrame | None:
+        """Per sheet, the rows of the newest batch that touched it (its marker included)."""
+        if not os.path.isdir(self.slips):
+            return None
+        written = self.spark.read.parquet(self.slips)
+        newest = written.where(F.col("key").isNull()).groupBy(*SHEET_KEY).agg(F.max("batch").alias("batch"))
+        return written.join(newest, on=[*SHEET_KEY, "batch"], how="left_semi").drop("batch")
 
     def run(self, source: DataFrame, available_now: bool = True):
         """Start the watch over a snapshot stream; ``available_now`` drains what has arrived and stops."""
@@ -99,10 +109,11 @@ class SlipWatch:
         return writer.start()
 
     def result(self) -> DataFrame:
-        if not os.path.exists(self.slips):
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in SLIP_COLUMNS))
-        s = self.spark.read.parquet(self.slips).where(F.col("key").isNotNull())
-        return s.select(*SLIP_COLUMNS)
+        current = self._current()
+        if current is None:
+            schema = "created_at timestamp, manuf string, sheet_name string, row_no int, po_item string, key string, old_date date, new_date date, days int"
+            return self.spark.createDataFrame([], schema)
+        return current.where(F.col("key").isNotNull()).select(*SLIP_COLUMNS).distinct()
 
 
 def snapshot_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:

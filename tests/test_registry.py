@@ -6,6 +6,7 @@ import pytest
 
 from gridtrail.operators import registry as reg
 from gridtrail.plans import registry as plans
+from gridtrail.sources.versions import read_latest
 from tests.oracle import duck, same_rows
 
 SCHEMA = "side string, seq long, valve_id string, " + ", ".join(f"{a} string" for a in reg.ATTRIBUTES)
@@ -55,7 +56,7 @@ def test_diff_and_sync_rules(spark):
 
 def test_sync_writes_both_sides_equal(spark, medium, tmp_path):
     summary = plans.run_registry_sync(spark, medium, str(tmp_path / "sheet"), str(tmp_path / "base"))
-    a = spark.read.parquet(str(tmp_path / "sheet"))
-    b = spark.read.parquet(str(tmp_path / "base"))
+    a = read_latest(spark, str(tmp_path / "sheet"))
+    b = read_latest(spark, str(tmp_path / "base"))
     assert a.count() == b.count() == summary["merged"]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
