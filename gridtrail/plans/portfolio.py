@@ -132,3 +132,24 @@ JOIN customer c ON o.o_custkey = c.c_custkey
 JOIN nation n ON c.c_nationkey = n.n_nationkey
 WHERE c.c_mktsegment = 'AUTOMOBILE'
 """
+
+
+# The project-type counts stated in SQL over portfolio.
+PORTFOLIO_TYPE_COUNTS_SQL = """
+WITH cleaned AS (
+  SELECT replace(CASE WHEN replace(project_type, ' ', '') = 'С/И' THEN 'И/С' ELSE replace(project_type, ' ', '') END,
+                 'C', 'С') AS code
+  FROM portfolio
+  WHERE (status IS NULL OR status <> 'ЗАВЕРШЕН') AND project_type IS NOT NULL
+),
+types(position, label, code) AS (
+  VALUES (1, 'Инжиниринг', 'И'), (2, 'Сопровождение', 'С'), (3, 'Инжиниринг и сопровождение', 'И/С'),
+         (4, 'Производство', 'П'), (5, 'Инжиниринг и производство', 'И/П')
+),
+counted AS (
+  SELECT t.position, t.label, t.code, (SELECT count(*) FROM cleaned c WHERE c.code = t.code) AS n FROM types t
+)
+SELECT CAST(position AS INTEGER) AS position, label, code, n FROM counted
+UNION ALL
+SELECT 6, 'Итого:', '', sum(n) FROM counted
+"""

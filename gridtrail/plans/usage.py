@@ -106,3 +106,21 @@ def produce_usage_reports(spark: SparkSession, base: str, out_dir: str) -> DataF
 UNPROCESSED_REQUESTS_SQL = """
 SELECT request_id, po_no, created_at FROM usage_requests WHERE processed IS NULL OR NOT processed
 """
+
+
+# The used area of each order workbook file, stated in SQL.
+WORKBOOK_EXTENTS_SQL = """
+WITH rows AS (SELECT DISTINCT ON (kind, request_id, row_idx) * FROM order_workbooks),
+cells AS (
+  SELECT request_id, kind, file_name, row_idx, u.pos - 1 AS col, u.v
+  FROM rows, unnest(cells) WITH ORDINALITY AS u(v, pos)
+  WHERE u.v IS NOT NULL AND u.v <> ''
+),
+files AS (SELECT DISTINCT request_id, kind, file_name FROM rows)
+SELECT f.request_id, f.kind, f.file_name,
+       CAST(coalesce(max(c.row_idx) + 1, 0) AS INTEGER) AS n_rows,
+       CAST(coalesce(max(c.col) + 1, 0) AS INTEGER) AS n_cols,
+       CAST(coalesce(max(c.row_idx) + 1, 0) - count(DISTINCT c.row_idx) AS INTEGER) AS n_blank_rows
+FROM files f LEFT JOIN cells c USING (request_id, kind, file_name)
+GROUP BY f.request_id, f.kind, f.file_name
+"""
