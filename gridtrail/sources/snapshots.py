@@ -21,13 +21,47 @@ def parsed_content(content: Column) -> Column:
     return F.from_json(content, CONTENT_SCHEMA)
 
 
+# Largest number of repeated snapshot keys shipped to every task; beyond it
+# the whole history is de-duplicated by one aggregate over the key.
+MAX_BROADCAST_REPEATS = 500_000
+
+
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    cond = None
+    for k in SNAPSHOT_KEY:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def distinct_snapshots(history: DataFrame) -> DataFrame:
     """One row per (created_at, manuf, sheet_name).
 
     Rows equal on those three are exact copies (retried inserts), so any one
-    of them stands for all.  The aggregate combines map-side first.
+    of them stands for all.  Copies are found from the key columns alone (a
+    scan that skips the content and a key-only aggregate).  When there are
+    none, the history is returned as it is; otherwise only the rows of
+    repeated keys go through the de-duplicating aggregate (which combines a
+    hot group of copies map-side), and all other rows keep their place with
+    no shuffle of their content.  The repeated keys are broadcast only under
+    ``MAX_BROADCAST_REPEATS``; above that, one aggregate de-duplicates all.
     """
-    return history.dropDuplicates(SNAPSHOT_KEY)
+    repeated = (
+        history.select(*SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select(*SNAPSHOT_KEY)
+    )
+    n = repeated.count()
+    if n == 0:
+        return history
+    if n > MAX_BROADCAST_REPEATS:
+        return history.dropDuplicates(SNAPSHOT_KEY)
+    rep = F.broadcast(repeated)
+    single = history.join(rep, on=_same_key(history, rep), how="left_anti")
+    copies = history.join(rep, on=_same_key(history, rep), how="left_semi").dropDuplicates(SNAPSHOT_KEY)
+    return single.unionByName(copies)
 
 
 def snapshot_rows(history: DataFrame, keep_content_order: bool = False) -> DataFrame:
