@@ -82,33 +82,31 @@ def schedule_cells(values: DataFrame, colors: DataFrame, exclude=("comments",))
     )
 
 
-def _cell_ids(content: Column) -> Column:
-    """The (row_no, key) pairs of a snapshot as an array of structs."""
-    elements = F.from_json(content, CONTENT_SCHEMA)
-    return F.flatten(
-        F.transform(
-            elements,
-            lambda e: F.transform(F.map_keys(_without_row_number(e)), lambda k: F.struct(_row_no(e).alias("r"), k.alias("k"))),
-        )
-    )
+def _row_keys(snapshots: DataFrame, side: str) -> DataFrame:
+    """The column names of each sheet row, as the array ``side``."""
+    element = snapshots.select(*SNAPSHOT_KEY, F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("e"))
+    return element.select(*SNAPSHOT_KEY, _row_no(F.col("e")).alias("row_no"), F.map_keys(_without_row_number(F.col("e"))).alias(side))
 
 
 def align_values_colors(values: DataFrame, colors: DataFrame) -> DataFrame:
-    """Per snapshot in either layer: presence, sizes and unmatched cells."""
-    v = distinct_snapshots(values).select(*SNAPSHOT_KEY, F.lit(True).alias("has_values"), F.col("content").alias("v_content"))
-    c = distinct_snapshots(colors).select(*SNAPSHOT_KEY, F.lit(True).alias("has_colors"), F.col("content").alias("c_content"))
-    j = v.join(c, on=SNAPSHOT_KEY, how="full_outer")
-    both = F.col("v_content").isNotNull() & F.col("c_content").isNotNull()
-    vi = _cell_ids(F.col("v_content"))
-    ci = _cell_ids(F.col("c_content"))
-    missing = (F.size(F.array_except(vi, ci)) + F.size(F.array_except(ci, vi))).cast("long")
-    return j.select(
-        "created_at",
-        "manuf",
-        "sheet_name",
-        F.coalesce("has_values", F.lit(False)).alias("has_values"),
-        F.coalesce("has_colors", F.lit(False)).alias("has_colors"),
-        F.json_array_length("v_content").cast("int").alias("value_rows"),
-        F.json_array_length("c_content").cast("int").alias("color_rows"),
-        F.when(both, missing).alias("missing_cells"),
+    """Per snapshot in either layer: presence, sizes and unmatched cells.
+
+    The layers are compared row by row: only the column names of rows with
+    the same number meet, and the differences are summed per snapshot.
+    """
+    v, c = distinct_snapshots(values), distinct_snapshots(colors)
+    size = F.json_array_length("content").cast("int")
+    none = F.lit(None).cast("int")
+    layers = v.select(*SNAPSHOT_KEY, F.lit(True).alias("v"), F.lit(False).alias("c"), size.alias("value_rows"), none.alias("color_rows"))
+    layers = layers.union(c.select(*SNAPSHOT_KEY, F.lit(False), F.lit(True), none, size))
+    presence = layers.groupBy(*SNAPSHOT_KEY).agg(
+        F.max("v").alias("has_values"), F.max("c").alias("has_colors"), F.max("value_rows").alias("value_rows"), F.max("color_rows").alias("color_rows")
+    )
+    rows = _row_keys(v, "v").unionByName(_row_keys(c, "c"), allowMissingColumns=True)
+    both = rows.groupBy(*SNAPSHOT_KEY, "row_no").agg(*[F.flatten(F.collect_list(s)).alias(s) for s in ("v", "c")])
+    apart = F.size(F.array_except("v", "c")) + F.size(F.array_except("c", "v"))
+    missing = both.groupBy(*SNAPSHOT_KEY).agg(F.sum(apart).alias("missing"))
+    return presence.join(missing, on=SNAPSHOT_KEY, how="left").select(
+        *SNAPSHOT_KEY, "has_values", "has_colors", "value_rows", "color_rows",
+        F.when(F.col("has_values") & F.col("has_colors"), F.coalesce("missing", F.lit(0))).cast("long").alias("missing_cells"),
     )

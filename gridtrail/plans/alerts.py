@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts as al
 from ..operators import changes as change_ops
+from ..session import checkpointed
 from ..sources.tables import read_table
 
 REPORT_DAY = "2026-02-13"
@@ -38,7 +39,7 @@ def alert_recipients(spark: SparkSession, base: str, day: str = REPORT_DAY) -> D
 def write_slip_alerts(spark: SparkSession, base: str, outbox: str, day: str = REPORT_DAY) -> DataFrame:
     """Write one message per owner with an email to ``outbox``; return owners without one as errors."""
     _, shown, digest_rows = _digest(spark, base, day)
-    msgs = al.messages(shown, digest_rows).checkpoint()
+    msgs = checkpointed(al.messages(shown, digest_rows))
     msgs.where(F.col("email").isNotNull()).withColumn("day", F.lit(day)).write.mode("append").parquet(outbox)
     return msgs.where(F.col("email").isNull()).select("owner", F.lit("no_email").alias("error"))
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import grids as g
+from ..session import checkpointed
+from ..sources.files import exists
 from ..sources.snapshots import SNAPSHOT_KEY
 from ..sources.tables import read_table
 
@@ -57,17 +59,20 @@ def ingest_run(spark: SparkSession, base: str, history: str) -> dict:
     grids, manufs = _in(spark, base)
     index_path = os.path.join(history, "snapshot_index")
     cells = g.stored_cells(grids, manufs)
-    if os.path.exists(index_path):
+    if exists(spark, index_path):
         done = spark.read.parquet(index_path).select(*SNAPSHOT_KEY)
         cells = cells.join(done, on=SNAPSHOT_KEY, how="left_anti")
-    cells = cells.checkpoint()
+    cells = checkpointed(cells)
     values = g.snapshot_documents(cells, "value")
     colors = g.snapshot_documents(cells, "color")
     values.write.mode("append").parquet(os.path.join(history, "schedule_values"))
     colors.write.mode("append").parquet(os.path.join(history, "schedule_colors"))
-    g.rejected_tabs(grids, manufs).withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(
-        os.path.join(history, "rejected_tabs")
-    )
+    rejected_path = os.path.join(history, "rejected_tabs")
+    rejected = g.rejected_tabs(grids, manufs)
+    if exists(spark, rejected_path):
+        recorded = spark.read.parquet(rejected_path).select(*rejected.columns)
+        rejected = rejected.exceptAll(rejected.intersect(recorded))
+    checkpointed(rejected.withColumn("recorded_at", F.current_timestamp())).write.mode("append").parquet(rejected_path)
     index = values.select(*SNAPSHOT_KEY, F.json_array_length("content").alias("n_rows"))
     index.write.mode("append").parquet(index_path)
     return {"snapshots": spark.read.parquet(index_path).count()}

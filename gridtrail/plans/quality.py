@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
 from ..operators import quality as q
+from ..session import checkpointed
 from ..sources.tables import read_table
 from ..sources.versions import write_version
 from . import history
@@ -180,6 +181,6 @@ def write_quality_bundle(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 def quarantine_rows(spark: SparkSession, base: str, valid_out: str, quarantine_out: str) -> None:
     """Split checked rows: passing rows to ``valid_out``, failing ones with their rule names to ``quarantine_out``."""
-    checked = validate_schedule_rows(spark, base).checkpoint()
+    checked = checkpointed(validate_schedule_rows(spark, base))
     checked.where("valid").drop("failed").write.mode("append").parquet(valid_out)
     checked.where(~F.col("valid")).write.mode("append").parquet(quarantine_out)

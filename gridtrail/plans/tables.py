@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from ..operators import typed
 from ..operators.snapshots import _ts
+from ..session import checkpointed
+from ..sources.files import committed, exists, folders
 from ..sources.tables import read_table
 from .history import REPORT_AS_OF, _as_timestamp
 
 
 def _newer_than_target(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
-    if not os.path.exists(target):
+    if not exists(spark, target):
         return source
     top = spark.read.parquet(target).agg(F.max("created_at")).first()[0]
     return source if top is None else source.where(F.col("created_at") > F.lit(top))
@@ -74,7 +76,7 @@ def upsert_version(spark: SparkSession, batch: DataFrame, key: str, registry: st
     are folders named in increasing order; the one read is never touched.
     """
     out = os.path.join(registry, version)
-    versions = sorted(v for v in os.listdir(registry) if not v.endswith("_rejected")) if os.path.isdir(registry) else []
+    versions = [v for v in folders(spark, registry) if not v.endswith("_rejected") and committed(spark, os.path.join(registry, v))]
     good = batch.where(F.col(key).isNotNull())
     batch.where(F.col(key).isNull()).write.mode("errorifexists").parquet(out + "_rejected")
     if versions:
@@ -114,7 +116,7 @@ def upsert_master_schedule(spark: SparkSession, base: str, registry: str, versio
     master lacks become new text columns, and rows are upserted by
     ``upsert_key`` without deleting any.
     """
-    master = master_schedule_upsert(spark, base, as_of).checkpoint()
+    master = checkpointed(master_schedule_upsert(spark, base, as_of))
     fields = [r["field"] for r in typed.schema_columns(master).select("field").collect()]
     flat = master.select(
         "upsert_key", "manuf_sheet", "row_no", "snapshot_date", "project_record_id",

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import usage as u
+from ..session import checkpointed
+from ..sources.files import exists
 from ..sources.tables import read_table
 
 
@@ -86,22 +89,32 @@ def produce_usage_reports(spark: SparkSession, base: str, out_dir: str) -> DataF
     Reports go to ``out_dir/reports/{lines,totals,periods}`` partitioned by
     request, so each request's report is its own folder.  The processed
     flags are appended to ``out_dir/processed`` only after the reports are
-    written, and requests flagged there are skipped by the next run.  A
+    written, and requests flagged there are skipped by the next run.  The
+    flag names the run whose lines count, so lines of a run that stopped
+    before its flags are passed over by ``read_usage_report``.  A
     request with bad cells yields null figures, never an exception, so it
     does not stop the others.
     """
     req = _req(spark, base)
     flags = os.path.join(out_dir, "processed")
-    if os.path.exists(flags):
+    if exists(spark, flags):
         req = req.join(spark.read.parquet(flags).select("request_id"), on="request_id", how="left_anti")
     result, lines, totals, periods = _run_rows(req, _wb(spark, base))
-    result = result.checkpoint()
+    result = checkpointed(result)
+    run = uuid.uuid4().hex
     for name, df in (("lines", lines), ("totals", totals), ("periods", periods)):
-        df.write.mode("append").partitionBy("request_id").parquet(os.path.join(out_dir, "reports", name))
-    result.select("request_id", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(flags)
+        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("request_id").parquet(os.path.join(out_dir, "reports", name))
+    flagged = result.select("request_id", F.lit(run).alias("run"), F.current_timestamp().alias("processed_at"))
+    flagged.write.mode("append").parquet(flags)
     return result
 
 
+def read_usage_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The rows of one report (``lines``, ``totals`` or ``periods``) that finished runs delivered."""
+    finished = spark.read.parquet(os.path.join(out_dir, "processed")).select("request_id", "run").distinct()
+    return spark.read.parquet(os.path.join(out_dir, "reports", name)).join(finished, on=["request_id", "run"], how="left_semi").drop("run")
+
+
 # Requests still waiting for their report, stated in SQL.
 UNPROCESSED_REQUESTS_SQL = """
 SELECT request_id, po_no, created_at FROM usage_requests WHERE processed IS NULL OR NOT processed

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans shuffles with
 # runtime sizes, coalesces small partitions and splits skewed join partitions.
@@ -47,5 +47,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, which is set first if need be."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")

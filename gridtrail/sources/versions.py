@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .files import committed, folders
+
 PREFIX = "version="
 
 
@@ -34,20 +36,20 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return out
 
 
-def versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(os.path.join(path, v) for v in os.listdir(path) if v.startswith(PREFIX))
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Finished versions under ``path``, oldest first; one that failed or is still being written isn't listed."""
+    found = (os.path.join(path, v) for v in folders(spark, path) if v.startswith(PREFIX))
+    return [v for v in found if committed(spark, v)]
 
 
-def latest_version(path: str) -> str | None:
-    v = versions(path)
-    return v[-1] if v else None
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    found = versions(spark, path)
+    return found[-1] if found else None
 
 
 def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The newest version under ``path``."""
-    v = latest_version(path)
+    v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no version under {path}")
     return spark.read.format(fmt).options(**options).load(v)
@@ -59,14 +61,6 @@ def read_latest_per(spark: SparkSession, path: str, key: str) -> DataFrame:
     Versions written with ``partition_by=[key]`` replace only the ``key``
     values they contain; the others keep their last published rows.
     """
-    allv = spark.read.option("basePath", path).parquet(*versions(path))
+    allv = spark.read.option("basePath", path).parquet(*versions(spark, path))
     newest = allv.select(key, "version").distinct().groupBy(key).agg(F.max("version").alias("version"))
     return allv.join(newest, on=[key, "version"], how="left_semi").drop("version")
-
-
-def newest_rows_per(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Rows of ``df`` whose ``order`` value is the largest within their ``key`` group."""
-    top = df.select(*key, order).groupBy(*key).agg(F.max(order).alias(order))
-    return df.join(top, on=[*key, order], how="left_semi")
-
-

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
+from ..session import checkpointed
+from ..sources.files import exists
 from ..sources.snapshots import SHEET_KEY, SNAPSHOT_KEY
 
 SLIP_COLUMNS = ["created_at", "manuf", "sheet_name", "row_no", "po_item", "key", "old_date", "new_date", "days"]
@@ -90,12 +92,12 @@ class SlipWatch:
             *[F.lit(None).cast(t).alias(c) for c, t in [("created_at", "timestamp"), ("prev_created_at", "timestamp")]],
             *SHEET_KEY,
         )
-        out = merged.unionByName(markers, allowMissingColumns=True).checkpoint()
+        out = checkpointed(merged.unionByName(markers, allowMissingColumns=True))
         out.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
 
     def _current(self) -> DataFrame | None:
         """Per sheet, the rows of the newest batch that touched it (its marker included)."""
-        if not os.path.isdir(self.slips):
+        if not exists(self.spark, self.slips):
             return None
         written = self.spark.read.parquet(self.slips)
         newest = written.where(F.col("key").isNull()).groupBy(*SHEET_KEY).agg(F.max("batch").alias("batch"))
