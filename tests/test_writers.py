@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridtrail.plans import documents, grids, history, quality, records, tables, usage
+from gridtrail.sources.versions import read_latest, write_version
 
 
 def test_incremental_copies_take_only_newer_rows(spark, medium, tmp_path):
@@ -51,12 +52,31 @@ def test_runs_are_not_repeated(spark, medium, tmp_path):
     first = usage.produce_usage_reports(spark, medium, out)
     assert first.count() == usage.unprocessed_requests(spark, medium).count()
     assert usage.produce_usage_reports(spark, medium, out).count() == 0
-    store, flags = str(tmp_path / "store"), str(tmp_path / "flags")
-    filed = documents.file_documents(spark, medium, store, flags)
-    saved = filed.where("saved").count()
-    assert saved == filed.where(F.col("error").isNull()).count()
-    again = documents.file_documents(spark, medium, store, flags)
-    assert again.where("saved").count() == 0
+
+
+def test_documents_are_saved_only_when_the_store_holds_them(spark, medium, tmp_path):
+    copies, flags = str(tmp_path / "copies"), "file://" + str(tmp_path / "flags")
+    first = documents.file_documents(spark, medium, copies, flags)
+    good = {r.id for r in first.where("error IS NULL").collect()}
+    assert good and first.where("saved").isEmpty()
+    manifest = documents.attachment_manifest(spark, medium)
+    listing = manifest.select(F.concat_ws("/", "path", "entry").alias("path"), "entry_type", "size", "id")
+    lost = listing.where("entry_type = 'file'").orderBy("path").first()
+    partial = listing.where(F.col("path") != lost.path)
+    second = {r.id for r in documents.file_documents(spark, medium, copies, flags, partial).where("saved").collect()}
+    missing = {r.id for r in listing.where(F.col("path") == lost.path).collect()}
+    assert second == good - missing
+    third = {r.id for r in documents.file_documents(spark, medium, copies, flags, listing).where("saved").collect()}
+    assert third == missing and spark.read.parquet(copies).distinct().count() == manifest.count()
+
+
+def test_state_is_found_by_uri_and_unfinished_versions_are_passed_over(spark, medium, tmp_path):
+    target = "file://" + str(tmp_path / "colors")
+    assert tables.append_colors_copy(spark, medium, target) == tables.append_colors_copy(spark, medium, target)
+    out = "file://" + str(tmp_path / "report")
+    write_version(spark.range(3), out)
+    (tmp_path / "report" / "version=99999999T000000000000-unfinished").mkdir()
+    assert read_latest(spark, out).count() == 3
 
 
 def test_reports_replace_and_quarantine(spark, small, tmp_path):
