@@ -22,7 +22,7 @@ def repeated_words(hashes: Column, window: int = WINDOW) -> Column:
     """How many words lie in ``window``-word runs that occur twice or more, from an array of word hashes."""
 
     def covered(runs: Column) -> Column:
-        by_run = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        by_run = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def starts(s: Column) -> Column:
             same = lambda e, j: F.coalesce(F.get(s, j)["h"] == e["h"], F.lit(False))
@@ -34,7 +34,7 @@ def repeated_words(hashes: Column, window: int = WINDOW) -> Column:
                 F.lit(0), lambda a, b: a + b,
             )
 
-        return let(by_run, lambda s: let(F.array_sort(F.array_compact(starts(s))), total))
+        return let(by_run, lambda s: let(F.sort_array(F.array_compact(starts(s))), total))
 
     def runs(h: Column) -> Column:
         parts = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(window)])
@@ -77,7 +77,10 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def of_words(h: Column) -> Column:
-        counts = F.transform(F.coalesce("common", F.array().cast("array<bigint>")), lambda c: F.size(h) - F.size(F.array_remove(h, c)))
+        # Most of the common words are absent from a short text; only the others are counted.
+        number = lambda present, c: F.when(F.array_contains(present, c), F.size(h) - F.size(F.array_remove(h, c))).otherwise(0)
+        common = F.coalesce("common", F.array().cast("array<bigint>"))
+        counts = let(F.array_intersect(common, h), lambda present: F.transform(common, lambda c: number(present, c)))
         return F.struct(F.size(h).cast("long").alias("n_words"), repeated_words(h).alias("n_repeat_words"), counts.alias("counts"))
 
     # One row for each language, with a few numbers: small at any size of the corpus.
