@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ class SpeculativeBpe:
                 self.bytes_of[i] = token_bytes(token)
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
+        self.token_bytes = pa.array(self.bytes_of, pa.large_binary())
         self.byte_ids = np.zeros(256, np.int64)
         for i, b in enumerate(self.bytes_of):
             if len(b) == 1:
@@ -211,8 +213,14 @@ class SpeculativeBpe:
             for plan in plans
         ]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of every list of token ids; a null list has none."""
+        lists = pc.fill_null(lists, pa.scalar([], lists.type))
+        _, offsets, data = self.token_bytes.take(lists.values).buffers()
+        if not data:
+            return [""] * len(lists)
+        ends, data = np.frombuffer(offsets, np.int64)[lists.offsets.to_numpy()].tolist(), memoryview(data)
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 def _cut(tokens: np.ndarray, owners: np.ndarray, words: int) -> list[list[int]]:
@@ -256,8 +264,7 @@ def decode(docs: DataFrame, tokenizer: str | None = None, tokens: str = "tokens"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of = encoder(path).decode
         for batch in batches:
-            column = batch.column(tokens)
-            texts = pa.array([text_of(x.values.to_pylist() if x.is_valid else []) for x in column], pa.string())
+            texts = pa.array(text_of(batch.column(tokens)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, into])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, T.StringType())]))
