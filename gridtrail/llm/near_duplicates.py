@@ -131,24 +131,49 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     return both.where(shared >= similarity * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b")
 
 
-def _across(bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of different components that may be similar, from ``doc_id, component, bag``; none is missed.
+def _with_hubs(placed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of each item with one other of its bucket, the one that shares most buckets.
+
+    ``placed`` has ``key, doc_id, component, size``.  The pairs grow with its rows, however full a
+    bucket is.  Pairs of one component, or too unlike in size, are left out.
+    """
+    members = placed.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    company = placed.join(members, "key").groupBy("doc_id").agg(F.sum("members").alias("company"))
+    other = F.struct("company", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    hubs = placed.join(company, "doc_id").groupBy("key").agg(F.max(other).alias("hub")).select("key", "hub.*")
+    close = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
+    pair = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
+    return placed.join(hubs, "key").where(close & (F.col("component") != F.col("other_component"))).select(*pair).distinct()
+
+
+def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``placed`` with the present components, reduced to the buckets that hold more than one."""
+    labelled = placed.drop("component").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return labelled.join(mixed.select("key"), "key", "left_semi")
+
+
+def _early_items(bags: DataFrame, similarity: float) -> DataFrame:
+    """``key, doc_id, size, left``: the items by which similar bags must meet, from ``doc_id, bag``.
 
     With every bag in one common order, rarest items first, similar bags share an item so early
     that the items from there on suffice for the overlap they need.  Items of one bag only can't be
     shared but hold their places, which rules out most texts that have just a passage in common.
     """
-    items = bags.select("doc_id", "component", F.size("bag").alias("size"), F.explode("bag").alias("item"))
-    spread = items.groupBy("item").agg(F.count(F.lit(1)).alias("bags")).where("bags > 1")
+    items = bags.select("doc_id", F.size("bag").alias("size"), F.explode("bag").alias("key"))
+    spread = items.groupBy("key").agg(F.count(F.lit(1)).alias("bags")).where("bags > 1")
     mine = Window.partitionBy("doc_id")
     alone = F.col("size") - F.count(F.lit(1)).over(mine)
-    left = F.col("size") - alone - F.row_number().over(mine.orderBy("bags", "item")) + 1
-    early = items.join(spread, "item").withColumn("left", left).where(F.col("left") >= similarity * F.col("size"))
-    mixed = early.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    early = stored(early.join(mixed.select("item"), "item", "left_semi").select("item", "doc_id", "component", "size", "left"), "items")
+    left = F.col("size") - alone - F.row_number().over(mine.orderBy("bags", "key")) + 1
+    return items.join(spread, "key").withColumn("left", left).where(F.col("left") >= similarity * F.col("size")).drop("bags")
+
+
+def _across(early: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different components that may be similar; none is missed."""
     a, b = early.alias("a"), early.alias("b")
     needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    fits = (F.col("a.item") == F.col("b.item")) & (F.col("a.component") < F.col("b.component"))
+    fits = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
     fits &= F.least("a.left", "b.left") >= needed
     pair = [F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")]
     return a.join(b, fits).select(*pair).distinct()
@@ -158,26 +183,26 @@ def similar_classes(placed: DataFrame, bags_of: Callable[[DataFrame], DataFrame]
     """``id, component`` of all items linked to another by a similarity of at least ``similarity``.
 
     ``placed`` has a row ``key, doc_id, size`` for each item and bucket it shares with others;
-    ``bags_of`` gives ``doc_id, bag`` for a table of ``doc_id``.
+    ``bags_of`` gives ``doc_id, bag`` for a table of ``doc_id``.  Items are compared with one other
+    of each bucket, then with one other of each word run they must share, and pairs are listed only
+    between the components that are still apart.
     """
-    members = placed.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
-    company = placed.join(members, "key").groupBy("doc_id").agg(F.sum("members").alias("company"))
-    ranked = placed.join(company, "doc_id")
-    hubs = ranked.groupBy("key").agg(F.max(F.struct("company", F.col("doc_id").alias("other"), F.col("size").alias("other_size"))).alias("hub"))
-    with_hub = placed.join(hubs.select("key", "hub.other", "hub.other_size"), "key").where(F.col("doc_id") != F.col("other"))
-    close = F.least("size", "other_size") >= similarity * F.greatest("size", "other_size")
-    pair = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
-    tried = stored(with_hub.where(close).select(*pair).distinct(), "pairs")
     bags = stored(bags_of(placed.select("doc_id").distinct()), "bags")
-    links = stored(_similar(tried, bags, similarity), "similar")
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(_similar(stored(pairs, "pairs"), bags, similarity), "similar")
+
+    links = similar(_with_hubs(placed.withColumn("component", F.col("doc_id")), similarity))
     classes = stored(connected_components(links), "classes")
-    labelled = placed.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    labelled = labelled.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("key"), "key", "left_semi").select("doc_id", "component").distinct()
-    across = stored(_similar(stored(_across(apart.join(bags, "doc_id"), similarity), "pairs"), bags, similarity), "similar")
-    return classes if across.isEmpty() else stored(connected_components(links.union(across)), "classes")
+    open_ids = _apart(placed, classes).select("doc_id").distinct()
+    early = stored(_apart(_early_items(bags.join(open_ids, "doc_id", "left_semi"), similarity), classes), "items")
+    for pairs_of in (_with_hubs, _across):
+        more = similar(pairs_of(early, similarity))
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = stored(connected_components(links), "classes")
+            early = stored(_apart(early, classes), "items")
+    return classes
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
