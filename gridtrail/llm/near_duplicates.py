@@ -154,27 +154,41 @@ def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("key"), "key", "left_semi")
 
 
+MARKS = [f"marks_{i}" for i in range(4)]
+
+
 def _early_items(bags: DataFrame, similarity: float) -> DataFrame:
-    """``key, doc_id, size, left``: the items by which similar bags must meet, from ``doc_id, bag``.
+    """The items by which similar bags must meet, from ``doc_id, bag``: ``key, doc_id, size, left, shared, marks_0..3``.
 
     With every bag in one common order, rarest items first, similar bags share an item so early
     that the items from there on suffice for the overlap they need.  Items of one bag only can't be
     shared but hold their places, which rules out most texts that have just a passage in common.
+    ``shared`` counts the bag's items that others have too.  The marks are 256 bits, each telling
+    whether an odd number of those items falls on it.
     """
     items = bags.select("doc_id", F.size("bag").alias("size"), F.explode("bag").alias("key"))
     spread = items.groupBy("key").agg(F.count(F.lit(1)).alias("bags")).where("bags > 1")
     mine = Window.partitionBy("doc_id")
-    alone = F.col("size") - F.count(F.lit(1)).over(mine)
-    left = F.col("size") - alone - F.row_number().over(mine.orderBy("bags", "key")) + 1
-    return items.join(spread, "key").withColumn("left", left).where(F.col("left") >= similarity * F.col("size")).drop("bags")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 2) & 63 AS int))")
+    marks = {name: F.bit_xor(F.when(F.col("key").bitwiseAND(3) == i, bit).otherwise(0)).over(mine) for i, name in enumerate(MARKS)}
+    ranked = items.join(spread, "key").withColumns(
+        {"shared": F.count(F.lit(1)).over(mine), "rank": F.row_number().over(mine.orderBy("bags", "key")), **marks}
+    )
+    return ranked.withColumn("left", F.col("shared") - F.col("rank") + 1).where(F.col("left") >= similarity * F.col("size")).drop("bags", "rank")
 
 
 def _across(early: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of different components that may be similar; none is missed."""
+    """Pairs ``a, b`` of different components that may be similar; none is missed.
+
+    Every bit in which the marks of two bags differ stands for at least one item that only one of
+    them has, so the marks bound the overlap from above and rule out nearly all unlike small bags.
+    """
     a, b = early.alias("a"), early.alias("b")
     needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
     fits = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
     fits &= F.least("a.left", "b.left") >= needed
+    unlike = sum((F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in MARKS), F.lit(0))
+    fits &= F.col("a.shared") + F.col("b.shared") - unlike >= 2 * needed
     pair = [F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")]
     return a.join(b, fits).select(*pair).distinct()
 
