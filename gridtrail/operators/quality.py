@@ -232,18 +232,18 @@ def current_process_stage(values: DataFrame, colors: DataFrame) -> DataFrame:
     vrows = latest_rows(values).select(*SNAPSHOT_KEY, "row_no", F.col("vals")["po_item"].alias("po_item"))
     crows = rows_of(restrict_to(colors, keys)).select(*SNAPSHOT_KEY, "row_no", F.col("vals").alias("c"))
     j = vrows.join(crows, on=[*SNAPSHOT_KEY, "row_no"], how="left")
-    status, process = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for name, start, end in PROCESS_PAIRS:
-        s = pair_status(F.col("c")[start], F.col("c")[end])
-        status = F.when(s.isNotNull(), s).otherwise(status)
-        process = F.when(s.isNotNull(), F.lit(name)).otherwise(process)
+    pairs = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("process", "start", "end"), p)]) for p in PROCESS_PAIRS])
+    statuses = F.transform(
+        pairs, lambda p: F.struct(p["process"].alias("process"), pair_status(F.col("c")[p["start"]], F.col("c")[p["end"]]).alias("status"))
+    )
+    j = j.withColumn("now", F.try_element_at(F.filter(statuses, lambda s: s["status"].isNotNull()), F.lit(-1)))
     return j.select(
         "manuf",
         "sheet_name",
         "row_no",
         F.regexp_replace("po_item", ",", ".").alias("po_item"),
-        status.alias("status"),
-        process.alias("process"),
+        F.col("now.status").alias("status"),
+        F.col("now.process").alias("process"),
     )
 
 

@@ -13,8 +13,15 @@ from ..sources.tables import read_table
 REPORT_DAY = "2026-02-13"
 
 
+def _day_changes(spark, base, day):
+    """The day's cell changes; only its snapshots and the ones right before them are read in full."""
+    values = read_table(spark, base, "schedule_values")
+    pairs = change_ops.snapshot_pairs(values).where(F.to_date("created_at") == F.lit(day).cast("date"))
+    return change_ops.cell_change_log(values, pairs)
+
+
 def _day_slips(spark, base, day):
-    slips = change_ops.date_slips(change_ops.cell_change_log(read_table(spark, base, "schedule_values")))
+    slips = change_ops.date_slips(_day_changes(spark, base, day))
     return al.day_slips(slips, read_table(spark, base, "project_owners"), read_table(spark, base, "project_stages"), day)
 
 
@@ -58,10 +65,7 @@ def legacy_shift_digest(spark: SparkSession, base: str, day: str = REPORT_DAY) -
     labelled with its portfolio name.  Lines are numbered inside one
     (manufacturer, engineer, project) group by run time, row and key.
     """
-    values = read_table(spark, base, "schedule_values")
-    stages = read_table(spark, base, "project_stages")
-    shifts = change_ops.shift_register(change_ops.cell_change_log(values), stages)
-    shifts = shifts.where(F.to_date("created_at") == F.lit(day).cast("date"))
+    shifts = change_ops.shift_register(_day_changes(spark, base, day), read_table(spark, base, "project_stages"))
     owners = al.current_owners(read_table(spark, base, "project_owners")).select("project", "owner")
     names = read_table(spark, base, "portfolio").groupBy(F.col("project_no").alias("project")).agg(
         F.max_by("name", "created_time").alias("project_name")
