@@ -148,3 +148,19 @@ def test_bands_reach_the_recall():
     for similarity in (0.6, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
         assert 1 - (1 - similarity**rows) ** bands >= 0.99
+
+
+def test_candidates_across_classes_miss_no_similar_pair(spark):
+    """Variants of two bags: every pair that overlaps enough is listed, and far from all pairs are."""
+    rng = np.random.default_rng(5)
+    bases, odd = rng.integers(-(2**62), 2**62, (2, 40)), rng.integers(-(2**62), 2**62, 60)
+    bags = {}
+    for i in range(120):
+        changed = rng.integers(0, 12)
+        bags[i] = {*map(int, bases[i % 2][changed:]), *map(int, rng.choice(odd, changed, replace=False))}
+    table = spark.createDataFrame([(i, sorted(bag)) for i, bag in bags.items()], "doc_id long, bag array<long>")
+    early = near_duplicates._early_items(table, 0.8).withColumn("component", F.col("doc_id"))
+    listed = {tuple(row) for row in near_duplicates._across(early, 0.8).collect()}
+    similar = {(a, b) for a in bags for b in bags if a < b and len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
+    assert similar and similar <= listed
+    assert len(listed) < 2 * len(similar)
