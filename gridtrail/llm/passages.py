@@ -1,7 +1,7 @@
-"""Passages that repeat across documents, found by MinHash over paragraphs.
+"""Passages that repeat across documents: similar paragraphs by MinHash.
 
 A paragraph is a line, or a part of a long line.  Lines are cut before sentences whose opening
-has a smaller hash than those of the sentences beside it, so a passage is cut alike wherever it
+has a smaller hash than those of the sentences beside it, so a line is cut alike wherever it
 stands.  Paragraphs that agree in one band of their MinHash signature are compared by the exact
 Jaccard similarity of their word runs, and similar ones are clustered by connected components.
 In each cluster the first paragraph stays; the others are marked for removal.
@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .near_duplicates import similar_classes
 from .pieces import slices
+from .shared_runs import PLACE, join_stretches, places
 from .shingles import mix, scan_words, shingles, text_bytes
 from .storage import stored
 
@@ -37,37 +38,27 @@ def tune_bands(similarity: float, recall: float = 0.99, most_rows: int = 8) -> t
 
 
 class Paragraphs:
-    """The paragraphs of many texts: number of their text, place in characters, words, and shingles."""
+    """The paragraphs of many texts: first word, number of words, and shingles.  None depends on other lines."""
 
-    def __init__(self, texts: pa.Array, shingle: int, least_words: int):
-        data, offsets = text_bytes(texts)
-        words = scan_words(texts)
+    def __init__(self, texts: pa.Array, shingle: int):
+        data, _ = text_bytes(texts)
+        self.words = words = scan_words(texts)
         n = len(words.hash)
-        new_text = np.diff(words.text, prepend=-1) != 0
-        line = np.concatenate([[0], np.cumsum(data == 0x0A)])
-        new_line = new_text | (np.diff(line[words.start], prepend=-1) != 0)
+        line = np.concatenate([[0], np.cumsum(data == 0x0A)])[words.start]
+        new_line = (np.diff(words.text, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
         # One mark ends a sentence; a row of marks after a word is noise.
         marks = [np.isin(data[np.maximum(words.end - i, 0)], list(b".!?")) if n else np.empty(0, bool) for i in (1, 2)]
-        closed = marks[0] & ~marks[1]
-        opening = np.flatnonzero(new_line | np.concatenate([[False], closed[:-1]]))
-        after = np.minimum(opening + 1, max(n - 1, 0))
-        rank = mix(words.hash[opening] + (words.hash[after] << np.uint64(1)))
-        low = (rank < np.roll(rank, 1)) & (rank < np.roll(rank, -1))
-        cut = opening[low | new_line[opening]]
-        owner = np.repeat(np.arange(len(cut)), np.diff(cut, append=n))
-        count = np.bincount(owner, minlength=len(cut))
-        self.keep = np.flatnonzero(count >= least_words)
-        chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        last = cut + count - 1
-        self.text, self.words = words.text[cut][self.keep], count[self.keep]
-        base = chars[offsets][self.text]
-        self.start, self.end = chars[words.start[cut]][self.keep] - base, chars[words.end[last]][self.keep] - base
-        owner, hashes = shingles(owner, words.hash, shingle)
-        number = np.full(len(cut), -1)
-        number[self.keep] = np.arange(len(self.keep))
-        inside = number[owner] >= 0
-        self.owner, self.shingles = number[owner[inside]], hashes[inside]
-        self.first = np.searchsorted(self.owner, np.arange(len(self.keep)))
+        closed = marks[0] & ~(marks[1] & (words.end - words.start > 1))
+        opening = np.flatnonzero(new_line | np.concatenate([[False], closed[:-1]])[:n])
+        follows = np.append(~new_line[1:], False)[:n]
+        rank = mix(words.hash[opening] + (words.hash[opening + follows[opening]] << np.uint64(1)))
+        # The first sentence of a line begins a paragraph anyway, and the last has none after it.
+        ends_line = np.append(new_line[opening[1:]], True)[: len(opening)]
+        low = (rank < np.roll(rank, 1)) & (ends_line | (rank < np.roll(rank, -1)))
+        self.at = opening[low | new_line[opening]]
+        self.count = np.diff(self.at, append=n)
+        self.owner, self.shingles = shingles(np.repeat(np.arange(len(self.at)), self.count), words.hash, shingle)
+        self.first = np.searchsorted(self.owner, np.arange(len(self.at)))
 
     def prints(self) -> np.ndarray:
         """A hash of each paragraph's words."""
@@ -88,28 +79,28 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, start, end, words, print, keys``: place in characters, number of words, hash of the words, band keys."""
+def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id, print, keys`` and ``PLACE`` of every paragraph: hash of the words, and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                p = Paragraphs(part.column("text"), shingle, least_words)
-                keys = _lists(np.arange(len(p.keep) + 1) * bands, p.band_keys(bands, rows).ravel())
-                numbers = [pa.array(x.astype(np.int32)) for x in (p.start, p.end, p.words)]
-                columns = [part.column("doc_id").take(pa.array(p.text)), *numbers, pa.array(p.prints()), keys]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "words", "print", "keys"])
+                p = Paragraphs(part.column("text"), shingle)
+                keys = _lists(np.arange(len(p.at) + 1) * bands, p.band_keys(bands, rows).ravel())
+                ids = part.column("doc_id").take(pa.array(p.words.text[p.at]))
+                columns = [ids, pa.array(p.prints()), keys, *places(part.column("text"), p.words, p.at, p.count)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "keys", *PLACE])
 
-    return docs.mapInArrow(run, "doc_id long, start int, end int, words int, print long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, print long, keys array<long>, " + ", ".join(f"{name} int" for name in PLACE))
 
 
-def _bags(docs: DataFrame, shingle: int, least_words: int) -> DataFrame:
+def _bags(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id, bag`` for every paragraph, with its print as ``doc_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                p = Paragraphs(part.column("text"), shingle, least_words)
+                p = Paragraphs(part.column("text"), shingle)
                 bags = _lists(np.append(p.first, len(p.owner)), p.shingles.view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(p.prints()), bags], ["doc_id", "bag"])
 
@@ -119,25 +110,26 @@ def _bags(docs: DataFrame, shingle: int, least_words: int) -> DataFrame:
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = 25) -> DataFrame:
     """The passages that two or more documents share: ``doc_id, start, end, words, first_doc_id, removed``.
 
-    ``start`` and ``end`` count characters.  Paragraphs beside each other with the same fate form
-    one passage; passages under ``least_words`` words aren't reported.  ``first_doc_id`` is the
-    smallest document that has a passage of the cluster, whose first one stays.  Null and empty
-    texts have no passages, rows without a ``doc_id`` are left out, and rows that repeat a
-    ``doc_id`` count as one document.
+    ``start`` and ``end`` count characters.  Shared runs and paragraphs that overlap or adjoin form
+    one passage; passages under ``least_words`` words aren't reported, and the others are split
+    where only a part is to be removed.  ``first_doc_id`` is the smallest document that has some of
+    the passage, which stays there.  Null and empty texts have no passages, rows without a
+    ``doc_id`` are left out, and rows that repeat a ``doc_id`` count as one document.
     """
     bands, rows = tune_bands(similarity)
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = stored(split_paragraphs(known, bands, rows), "paragraphs")
+    every = stored(split_paragraphs(known, bands, rows).where(F.col("words") >= LEAST_WORDS), "paragraphs")
 
-    placed = every.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))
+    long = every.where(F.col("words") >= LEAST_WORDS)
+    placed = long.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))
     shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     placed = stored(placed.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
 
     def bags_of(prints: DataFrame) -> DataFrame:
-        wanted = every.join(prints.withColumnRenamed("doc_id", "print"), "print", "left_semi")
+        wanted = long.join(prints.withColumnRenamed("doc_id", "print"), "print", "left_semi")
         ids = wanted.groupBy("print").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
         texts = known.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-        return _bags(texts, SHINGLE, LEAST_WORDS).join(prints, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return _bags(texts, SHINGLE).join(prints, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     classes = similar_classes(placed, bags_of, similarity).select(F.col("id").alias("print"), "component")
     prints = every.groupBy("print").agg(
@@ -146,13 +138,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     clusters = prints.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last_doc_id").alias("last_doc_id"))
     clusters = clusters.where("first.doc_id < last_doc_id").select("cluster", "first")
     repeated = prints.select("print", "cluster").join(clusters, "cluster").select("print", "first")
-    found = every.select("doc_id", "start", "end", "words", "print").distinct().join(repeated, "print")
-    found = found.withColumn("removed", F.struct("doc_id", "start") != F.col("first"))
-
-    order = Window.partitionBy("doc_id").orderBy("start")
-    apart = (F.col("start") - F.lag("end").over(order) > 2) | (F.col("removed") != F.lag("removed").over(order))
-    begins = found.withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
-    passages = begins.withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return passages.groupBy("doc_id", "run", "removed").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first.doc_id").alias("first_doc_id")
-    ).where(F.col("words") >= least_words).select("doc_id", "start", "end", "words", "first_doc_id", "removed")
+    found = every.join(repeated, "print").select(
+        "doc_id", *PLACE, F.col("first.doc_id").alias("first_doc_id"),
+        (F.struct("doc_id", "start") != F.col("first")).alias("removed"), (F.col("words") < LEAST_WORDS).alias("short"),
+    )
+    return join_stretches(found, least_words)

@@ -64,7 +64,7 @@ def shingles(group: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarr
     """The runs of ``size`` words inside each group as ``(group, hash)``; a shorter group is one run of all its words."""
     n = len(hashes)
     total, length = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for i, weight in enumerate(powers(BASE, size)):
+    for i, weight in enumerate(powers(BASE, size)[:n]):
         same = group[i:] == group[: n - i]
         total[: n - i][same] += mix(hashes[i:][same] + np.uint64(i)) * weight
         length[: n - i] += same

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,25 @@ def test_passages_across_documents(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def marked(rows, texts):
+    """The words of each document that lie in passages, in order."""
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        part = texts[r.doc_id][r.start : r.end].split()
+        assert len(part) == r.words
+        found[r.doc_id] += part
+    return found
+
+
+def test_paragraphs_do_not_depend_on_their_surroundings():
+    rng = random.Random(9)
+    line = lambda: " ".join(prose(rng, rng.randint(1, 9)) + rng.choice([".", "!", " .", "..", ""]) for _ in range(rng.randint(1, 9)))
+    lines = [line() for _ in range(300)] + [". a b", "."]
+    prints = lambda texts: passages.Paragraphs(pa.array(texts), 5).prints().tolist()
+    alone = [p for x in lines for p in prints([x])]
+    assert prints(lines) == alone == prints(["\n".join(lines)])
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.6, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
