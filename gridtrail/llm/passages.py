@@ -1,10 +1,13 @@
-"""Passages that repeat across documents: similar paragraphs by MinHash.
+"""Passages that repeat across documents: similar paragraphs by MinHash, and equal runs of words.
 
 A paragraph is a line, or a part of a long line.  Lines are cut before sentences whose opening
 has a smaller hash than those of the sentences beside it, so a line is cut alike wherever it
 stands.  Paragraphs that agree in one band of their MinHash signature are compared by the exact
 Jaccard similarity of their word runs, and similar ones are clustered by connected components.
 In each cluster the first paragraph stays; the others are marked for removal.
+
+Text that is shared word for word needn't begin or end with a paragraph: it is found as runs of
+words, which may start inside a line and go on over many short ones.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .near_duplicates import similar_classes
 from .pieces import slices
-from .shared_runs import PLACE, join_stretches, places
+from .shared_runs import PLACE, join_stretches, places, shared_windows
 from .shingles import mix, scan_words, shingles, text_bytes
 from .storage import stored
 
@@ -142,4 +145,4 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
         "doc_id", *PLACE, F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") != F.col("first")).alias("removed"), (F.col("words") < LEAST_WORDS).alias("short"),
     )
-    return join_stretches(found, least_words)
+    return join_stretches(found.union(shared_windows(known, least_words).withColumn("short", F.lit(False))), least_words)

@@ -52,6 +52,79 @@ def places(texts: pa.Array, words: Words, first: np.ndarray, count: np.ndarray)
     return [pa.array(x.astype(np.int32)) for x in numbers]
 
 
+@dataclass
+class Windows:
+    """The windows of many texts: first word and key of each, and the stretches of windows with one key."""
+
+    words: Words
+    first: np.ndarray
+    key: np.ndarray
+    # For every stretch: number of its first window, first word, and number of words.
+    window: np.ndarray
+    begin: np.ndarray
+    count: np.ndarray
+
+
+def scan_windows(texts: pa.Array, size: int) -> Windows:
+    words = scan_words(texts)
+    runs = run_hashes(words.hash, np.arange(max(len(words.hash) + 1 - KEY_WORDS, 0)), KEY_WORDS)
+    keys = lowest(runs, size - KEY_WORDS + 1)
+    first = np.flatnonzero(words.text[: len(keys)] == words.text[size - 1 :])
+    keys = keys[first].view(np.int64)
+    new = np.diff(words.text[first], prepend=-1) != 0
+    new[1:] |= keys[1:] != keys[:-1]
+    window = np.flatnonzero(new)
+    return Windows(words, first, keys, window, first[window], np.diff(window, append=len(first)) + size - 1)
+
+
+def shared_windows(docs: DataFrame, size: int) -> DataFrame:
+    """The windows that two or more documents share: ``doc_id``, ``PLACE``, ``first_doc_id, removed``.
+
+    Windows beside each other with one key form a stretch.  A stretch that two documents have is
+    listed as a whole.  Where stretches with one key differ, their single windows are listed too,
+    once for each different stretch.  The first of equal stretches stays, and so do those of its
+    own document that overlap it.
+    """
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                w = scan_windows(part.column("text"), size)
+                ids = part.column("doc_id").take(pa.array(w.words.text[w.begin]))
+                runs = run_hashes(w.words.hash, w.begin, w.count).view(np.int64)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(w.key[w.window]), pa.array(runs)], ["doc_id", "key", "run"])
+
+    def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                w = scan_windows(part.column("text"), size)
+                runs = run_hashes(w.words.hash, w.begin, w.count).view(np.int64)
+                whole, mixed = (np.isin(runs, part.column(name).flatten().to_numpy()) for name in ("whole", "mixed"))
+                single = w.first[np.repeat(mixed, w.count - size + 1)]
+                first = np.concatenate([w.begin[whole], single])
+                count = np.concatenate([w.count[whole], np.full(len(single), size)])
+                ids = part.column("doc_id").take(pa.array(w.words.text[first]))
+                runs = pa.array(run_hashes(w.words.hash, first, count).view(np.int64))
+                columns = places(part.column("text"), w.words, first, count)
+                yield pa.RecordBatch.from_arrays([ids, runs, *columns], ["doc_id", "run", *PLACE])
+
+    keys = stored(docs.mapInArrow(keys_of, "doc_id long, key long, run long"), "keys")
+    runs = keys.groupBy("key", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    several = runs.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("differ"), F.min("low").alias("least"), F.max("high").alias("most"))
+    runs = runs.join(several.where("least < most"), "key").select("run", "low", (F.col("low") < F.col("high")).alias("again"), "differ")
+    pick = lambda rule: F.collect_set(F.when(F.expr(rule), F.col("run")))
+    shared = keys.select("doc_id", "run").join(runs, "run").groupBy("doc_id").agg(
+        pick("again").alias("whole"), pick("differ AND doc_id = low").alias("mixed")
+    )
+    texts = docs.join(shared.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "whole", "mixed")
+    schema = "doc_id long, run long, " + ", ".join(f"{name} int" for name in PLACE)
+    stretches = stored(texts.mapInArrow(stretches_of, schema), "stretches")
+    runs = stretches.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc_id"))
+    found = stretches.join(runs.where("first.doc_id < last_doc_id").select("run", "first"), "run")
+    removed = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + F.col("words"))
+    return found.select("doc_id", *PLACE, F.col("first.doc_id").alias("first_doc_id"), removed.alias("removed"))
+
+
 def _join_stretches(doc: np.ndarray, s: dict[str, np.ndarray], least_words: int) -> dict[str, np.ndarray]:
     """Passages from the stretches ``s`` of the documents numbered ``doc``."""
     begin = (doc.astype(np.int64) << 32) + s["at"]

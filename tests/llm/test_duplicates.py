@@ -155,6 +155,26 @@ def marked(rows, texts):
     return found
 
 
+def test_passages_are_found_wherever_they_begin(spark):
+    """Shared runs of 25 words and more inside lines, without sentence ends, and over short lines."""
+    rng = random.Random(8)
+    sentence = lambda: prose(rng, 11).capitalize() + "."
+    texts, want = [], {}
+    for i in range(30):
+        words = (" ".join(sentence() for _ in range(5)) if i % 3 else prose(rng, 25 + i)).split()
+        space = ["\n" if i % 3 == 2 and k % 6 == 5 else " " for k in range(len(words))]
+        shared = "".join(map("".join, zip(words, space))).strip()
+        for _ in range(2):
+            want[len(texts)] = words
+            texts.append(f"{prose(rng, rng.randint(1, 40))} {shared} {prose(rng, rng.randint(1, 40))}")
+    below = prose(rng, 24)
+    texts += [f"{prose(rng, 9)} {below} {prose(rng, 9)}" for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], ROWS)
+    rows = passages.repeated_passages(docs).collect()
+    assert marked(rows, texts) == want
+    assert all(r.removed == (r.doc_id % 2 == 1) and r.first_doc_id == r.doc_id // 2 * 2 for r in rows)
+
+
 def test_paragraphs_do_not_depend_on_their_surroundings():
     rng = random.Random(9)
     line = lambda: " ".join(prose(rng, rng.randint(1, 9)) + rng.choice([".", "!", " .", "..", ""]) for _ in range(rng.randint(1, 9)))
