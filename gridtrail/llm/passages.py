@@ -4,7 +4,8 @@ A paragraph is a line, or a part of a long line.  Lines are cut before sentences
 has a smaller hash than those of the sentences beside it, so a line is cut alike wherever it
 stands.  Paragraphs that agree in one band of their MinHash signature are compared by the exact
 Jaccard similarity of their word runs, and similar ones are clustered by connected components.
-In each cluster the first paragraph stays; the others are marked for removal.
+In each cluster the first paragraph stays; the others are marked for removal.  Paragraphs of a few
+words are compared as a whole and count between others only.
 
 Text that is shared word for word needn't begin or end with a paragraph: it is found as runs of
 words, which may start inside a line and go on over many short ones.
@@ -121,7 +122,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     """
     bands, rows = tune_bands(similarity)
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = stored(split_paragraphs(known, bands, rows).where(F.col("words") >= LEAST_WORDS), "paragraphs")
+    every = stored(split_paragraphs(known, bands, rows), "paragraphs")
 
     long = every.where(F.col("words") >= LEAST_WORDS)
     placed = long.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))

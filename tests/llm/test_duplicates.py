@@ -184,6 +184,18 @@ def test_paragraphs_do_not_depend_on_their_surroundings():
     assert prints(lines) == alone == prints(["\n".join(lines)])
 
 
+def test_short_lines_join_passages_and_removal_does_not_shorten_them(spark):
+    rng = random.Random(10)
+    a, b, c, d = (prose(rng, n) for n in (24, 5, 24, 15))
+    # The long lines differ in their outer word, so no run of 25 words is shared.
+    texts = [f"{a} x\n{b}\ny {c}", f"{a} z\n{b}\nw {c}", b]
+    texts += [d, f"{d}\n{c[:-1]}", prose(rng, 30)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], ROWS)
+    found = marked(passages.repeated_passages(docs).collect(), texts)
+    assert found[0] == texts[0].split() and found[1] == texts[1].split()
+    assert found[4] == texts[4].split() and not {2, 3, 5} & set(found)
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.6, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
