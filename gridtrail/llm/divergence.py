@@ -108,7 +108,7 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
 def judge(
     docs: DataFrame,
     max_class_distance: float = 0.35,
-    max_common_distance: float = 0.6,
+    max_common_part: float = 0.9,
     min_words: int = 50,
     min_reference_words: int = 5_000,
 ) -> DataFrame:
@@ -117,7 +117,8 @@ def judge(
     ``docs`` has ``doc_id, text, lang``.  The base rules refuse texts of under 10 words and
     those with over a fifth of their words in repeated runs.  Texts of ``min_words`` or more are
     also refused when a distance exceeds its limit, if the reference of their language holds
-    ``min_reference_words``.  Null texts have no words; documents without a language share a
+    ``min_reference_words``.  The limit for common words is ``max_common_part`` of the distance that
+    a text without any of them has, which depends on how common they are in the language.  Null texts have no words; documents without a language share a
     reference of their own; repeated rows are judged alike.
     """
     docs = docs.select("doc_id", "text", "lang")
@@ -127,7 +128,12 @@ def judge(
         F.sum("n_words").alias("reference_words"),
         sums("classes", 5).alias("class_reference"),
         sums("commons", COMMON_WORDS + 1).alias("common_reference"),
+        F.max(F.size("commons")).alias("bins"),
     )
+    # All words of a text without common words fall into the last bin.
+    used = F.slice("common_reference", F.lit(1), F.col("bins"))
+    none = F.transform(used, lambda x, i: F.when(i == F.col("bins") - 1, 1.0).otherwise(0.0))
+    reference = reference.withColumn("common_limit", max_common_part * js_distance(none, used))
     known = measured.join(F.broadcast(reference.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")), "left")
     size = F.size("commons")
     judged = known.withColumn("class_distance", js_distance(F.col("classes"), F.col("class_reference"))).withColumn(
@@ -135,7 +141,7 @@ def judge(
     )
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judgeable = (F.col("n_words") >= min_words) & (F.col("reference_words") >= min_reference_words)
-    far = (F.col("class_distance") > max_class_distance) | (F.col("common_distance") > max_common_distance)
+    far = (F.col("class_distance") > max_class_distance) | (F.col("common_distance") > F.col("common_limit"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),

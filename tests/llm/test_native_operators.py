@@ -116,6 +116,21 @@ def test_quality_counts_match_their_definition(spark):
         assert r.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
 
 
+def test_quality_refuses_texts_without_the_common_words_of_their_language(spark):
+    # All texts are made up for the test.
+    rng = random.Random(3)
+    common = {"en": "the of and to in is that for it as was with be by on not he his but at are this have from".split()}
+    common["de"] = "der die und den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er".split()
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    prose = lambda lang: " ".join(rng.choice(common[lang]) if rng.random() < 0.4 else word() for _ in range(100))
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en", "de"] * 80)]
+    table = "\n".join(f"{word()} | {word()} | {word()}" for _ in range(30))
+    rows += [(1000, " ".join(word() for _ in range(100)), "en"), (1001, table, "en"), (1002, prose("de"), "en"), (1003, prose("en"), "de")]
+    judged = {r.doc_id: r for r in divergence.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(r.base_failed for r in judged.values())
+    assert {i for i, r in judged.items() if not r.kept} == {1000, 1001, 1002, 1003}
+
+
 def test_quality_refuses_noise_and_keeps_prose(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     judged = divergence.judge(docs).join(labels, "doc_id").where("n_words >= 50 AND NOT base_failed")
