@@ -30,7 +30,7 @@ SHINGLE = 5
 LEAST_WORDS = 8
 
 
-def tune_bands(similarity: float, recall: float = 0.99, most_rows: int = 8) -> tuple[int, int]:
+def tune_bands(similarity: float, recall: float = 0.9999, most_rows: int = 8) -> tuple[int, int]:
     """``(bands, rows)`` with the fewest bands that let pairs at ``similarity`` meet with probability ``recall``.
 
     Among equals the most selective, that is, the most rows.  Candidates are verified, so

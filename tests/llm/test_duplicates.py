@@ -199,7 +199,7 @@ def test_short_lines_join_passages_and_removal_does_not_shorten_them(spark):
 def test_bands_reach_the_recall():
     for similarity in (0.6, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
-        assert 1 - (1 - similarity**rows) ** bands >= 0.99
+        assert 1 - (1 - similarity**rows) ** bands >= 0.9999
 
 
 def test_candidates_across_classes_miss_no_similar_pair(spark):
