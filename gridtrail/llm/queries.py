@@ -13,10 +13,12 @@ from . import (
     languages,
     mixing,
     near_duplicates,
+    packing,
     passages,
     token_files,
     toxicity,
     url_reputation,
+    vector_codes,
 )
 from .storage import shared_path
 from .url_reputation import UrlRule
@@ -96,3 +98,24 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(_fold(5) != 0)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding as 16 codebook numbers, with the error that this makes in total and by label."""
+    codes, books = vector_codes.encode_vectors(read_table(spark, base, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    pieces = packing.pack_documents(read_table(spark, base, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
