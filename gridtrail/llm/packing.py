@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .pieces import CachedEncoder, default_tokenizer, slices
+from .pieces import default_tokenizer, slices, text_encoder
 from .storage import stored
-from .token_files import library_pieces
 
 #: Bits of a ``Placement`` key that hold the rank.
 RANK_BITS = 40
@@ -106,20 +105,21 @@ def _encode(docs: DataFrame, path: str, end_id: int, length: int) -> DataFrame:
         from pyspark import TaskContext
 
         task = TaskContext.get().partitionId()
-        cached = CachedEncoder(library_pieces(path))
+        encode, end = text_encoder(path).encode, np.array([end_id], np.uint32)
         seen, whole_seen = np.zeros(length, np.int64), 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, counts = cached.encode([t or "" for t in part.column("text").to_pylist()])
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-                ends = np.cumsum(counts + 1)
+                encoded = [encode(t or "") for t in part.column("text").to_pylist()]
+                ids = np.concatenate([piece for ids in encoded for piece in (ids, end)])
+                counts = np.array([len(ids) + 1 for ids in encoded])
+                ends = np.cumsum(counts)
                 offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-                whole, rest = np.divmod(counts + 1, length)
+                whole, rest = np.divmod(counts, length)
                 columns = [
                     part.column("doc_id"),
                     tokens,
-                    pa.array(counts + 1),
+                    pa.array(counts),
                     pa.array(np.full(len(ends), task, np.int32)),
                     pa.array(whole),
                     pa.array(whole_seen + np.cumsum(whole) - whole),

@@ -53,6 +53,36 @@ def read_vocabulary(path: str) -> dict:
     return {"vocab": content["model"]["vocab"], "merges": merges, "special": special}
 
 
+class TextEncoder:
+    """Encodes whole texts exactly as the tokenizers library does with the same file, several times faster.
+
+    Each merge of the vocabulary makes the token with the next id, so merging by rank gives the same ids.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        content = read_vocabulary(path)
+        ranks = {token_bytes(token): i for token, i in content["vocab"].items() if token not in content["special"]}
+        self.quick = Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=content["special"])
+        self.library = Tokenizer.from_file(path)
+        self.library.no_truncation()
+        self.library.no_padding()
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # hundreds of thousands of spaces in a row exceed the pattern's stack
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One per Python worker."""
+    return TextEncoder(path)
+
+
 class CachedEncoder:
     """Encodes texts through ``encode_pieces``, which maps distinct pieces to their token ids."""
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridtrail.llm import bpe, token_files
+from gridtrail.llm import bpe, pieces, token_files
 from gridtrail.llm.pieces import default_tokenizer
 
 ODD = [
@@ -44,6 +44,12 @@ def test_tokens_equal_the_library(docs, texts, library):
         assert r.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_whole_texts_equal_the_library(texts, library):
+    encoder = pieces.text_encoder(default_tokenizer())
+    for text in [*filter(None, texts), " " * 500_000 + "a", "\n" * 500_000]:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(docs):
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
 
