@@ -46,16 +46,16 @@ def cell_values(history: DataFrame) -> DataFrame:
     )
 
 
-def sheet_rows(history: DataFrame) -> DataFrame:
+def sheet_rows(history: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per (snapshot, row_no): the row's values without ``_row_number``.
 
     Exact repeats of a snapshot are removed at row grain, keyed by
     (snapshot, row_no); joins on the same key then reuse that partitioning.
+    Without ``distinct`` they stay, and nothing is shuffled.
     """
     rows = history.select(*SNAPSHOT_KEY, F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("obj"))
-    return rows.select(
-        *SNAPSHOT_KEY, _row_no(F.col("obj")).alias("row_no"), _without_row_number(F.col("obj")).alias("vals")
-    ).dropDuplicates([*SNAPSHOT_KEY, "row_no"])
+    rows = rows.select(*SNAPSHOT_KEY, _row_no(F.col("obj")).alias("row_no"), _without_row_number(F.col("obj")).alias("vals"))
+    return rows.dropDuplicates([*SNAPSHOT_KEY, "row_no"]) if distinct else rows
 
 
 def schedule_cells(values: DataFrame, colors: DataFrame, exclude=("comments",)) -> DataFrame:

@@ -1,10 +1,9 @@
 """What changed between snapshots of a sheet.
 
-Consecutive snapshots are paired on the small snapshot index (keys only),
-then each snapshot's content is joined to its predecessor's content at
-snapshot grain.  The shuffle is keyed by (sheet, run time), so a sheet
-with a long history is spread over many tasks, and the cell comparison
-runs inside the row with array and map functions: no cell-level shuffle.
+Most runs store a sheet again unchanged.  Work narrows down in steps: a hash
+of each snapshot's text finds the runs that changed a sheet, a hash of each
+row finds the rows that differ there, and only the contents of those rows are
+shuffled and compared cell by cell.
 """
 
 from __future__ import annotations
@@ -13,15 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import YELLOW, parse_date, project_of_sheet
-from ..sources.snapshots import CONTENT_SCHEMA, ROW_NUMBER_KEY, SHEET_KEY, SNAPSHOT_KEY, distinct_snapshots
+from ..session import checkpointed
+from ..sources.snapshots import CONTENT_SCHEMA, ROW_NUMBER_KEY, SHEET_KEY, SNAPSHOT_KEY
 from .cells import sheet_rows
 from .snapshots import _ts, latest_snapshot_keys, restrict_to
 
 
-def _row_no(e: Column) -> Column:
-    return e[ROW_NUMBER_KEY].cast("double").cast("int")
-
-
 def snapshot_pairs(history: DataFrame) -> DataFrame:
     """(manuf, sheet_name, created_at, prev_created_at) for every snapshot after a sheet's first.
 
@@ -34,63 +30,87 @@ def snapshot_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def cell_change_log(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Every cell whose value differs from the same row and key one snapshot earlier.
+def changed_pairs(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The consecutive pairs of ``snapshot_pairs`` whose stored text differs, or those among ``pairs``."""
+    if pairs is not None:
+        history = restrict_to(history, _both_sides(pairs))
+    w = Window.partitionBy(*SHEET_KEY).orderBy("created_at")
+    hashes = history.select(*SNAPSHOT_KEY, F.xxhash64("content").alias("hash")).groupBy(*SNAPSHOT_KEY).agg(F.min("hash").alias("hash"))
+    before = hashes.select(*SNAPSHOT_KEY, "hash", *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("created_at", "hash")])
+    changed = before.where(F.col("hash") != F.col("prev_hash")).select(*SNAPSHOT_KEY, "prev_created_at")
+    return changed if pairs is None else changed.join(pairs, on=[*SNAPSHOT_KEY, "prev_created_at"], how="left_semi")
+
+
+def _both_sides(pairs: DataFrame) -> DataFrame:
+    """The snapshots that occur in ``pairs``, on either side."""
+    earlier = pairs.select(*SHEET_KEY, F.col("prev_created_at").alias("created_at"))
+    return pairs.select(*SNAPSHOT_KEY).unionByName(earlier).distinct()
+
+
+def item_of(row: Column) -> Column:
+    """The order item of a sheet row, with one spelling of its decimal sign; null where it names none."""
+    item = F.replace(row["po_item"], F.lit(","), F.lit("."))
+    return F.when(item != "", item)
+
+
+def _row_hashes(rows: DataFrame, by_item: bool) -> tuple[DataFrame, list[str]]:
+    """Per sheet row a hash of its cells, and the columns that name the same row in another snapshot."""
+    cells = F.xxhash64(F.map_entries("vals"))  # keys in another order only cost a comparison later
+    hashes = rows.select(*SNAPSHOT_KEY, "row_no", item_of(F.col("vals")).alias("item"), cells.alias("hash"))
+    hashes = hashes.dropDuplicates([*SNAPSHOT_KEY, "row_no"])
+    if not by_item:
+        return hashes, ["row_no"]
+    w = Window.partitionBy(*SNAPSHOT_KEY, "item").orderBy("row_no")
+    return hashes.where(F.col("item").isNotNull()).withColumn("nth", F.row_number().over(w)), ["item", "nth"]
 
-    Rows match on row number; keys present in only one of the rows are
-    ignored, so a renamed key is not a change.  Item, quantity and codes
-    come from the newer row.
-
-    Plan: the snapshots are unnested to rows and shuffled once, by
-    (sheet, row number); inside that partition a ``lag`` ordered by run
-    time gives the row's previous occurrence.  That occurrence only counts
-    when it belongs to the sheet's immediately earlier snapshot, which the
-    key-only pair table decides with a join on the (much smaller) changed
-    cells.  Exact repeats of a snapshot meet their copy with the same run
-    time and are skipped.  A hot sheet spreads over its row numbers.
-    ``pairs`` limits the result to given (snapshot, previous snapshot) pairs.
+
+def changed_rows(rows: DataFrame, pairs: DataFrame, by_item: bool = False) -> DataFrame:
+    """The rows that differ between the snapshots of ``pairs``: the pair's key, ``row_no`` and ``prev_row_no``.
+
+    Only hashes are shuffled.  Rows are the same by number or, with ``by_item``, by order item;
+    the n-th row of an item then matches its n-th row in the other snapshot.
     """
-    if pairs is None:
-        pairs = snapshot_pairs(history)
-    else:
-        wanted = pairs.select(*SNAPSHOT_KEY).unionByName(
-            pairs.select(*SHEET_KEY, F.col("prev_created_at").alias("created_at"))
-        )
-        history = restrict_to(history, wanted.distinct())
-    rows = history.select(*SNAPSHOT_KEY, F.explode(F.from_json("content", CONTENT_SCHEMA)).alias("row")).select(
-        *SNAPSHOT_KEY,
-        _row_no(F.col("row")).alias("row_no"),
-        F.map_filter("row", lambda k, v: k != F.lit(ROW_NUMBER_KEY)).alias("new"),
+    hashes, same = _row_hashes(rows, by_item)
+    old = hashes.select(
+        *SHEET_KEY, F.col("created_at").alias("prev_created_at"), *[F.col(c).alias(f"same_{c}") for c in same],
+        F.col("row_no").alias("prev_row_no"), F.col("hash").alias("prev_hash"),
     )
-    w = Window.partitionBy(*SHEET_KEY, "row_no").orderBy("created_at")
-    with_prev = rows.select(
-        *SNAPSHOT_KEY, "row_no", "new",
-        F.lag("created_at").over(w).alias("row_prev_at"),
-        F.lag("new").over(w).alias("old"),
-    ).where(F.col("row_prev_at") < F.col("created_at"))
-    changed = with_prev.select(
-        *SNAPSHOT_KEY,
-        F.col("row_prev_at").alias("prev_created_at"),
-        "row_no",
-        "new",
-        F.explode(
-            F.filter(
-                F.map_keys("new"),
-                lambda k: F.map_contains_key(F.col("old"), k) & ~F.col("new")[k].eqNullSafe(F.col("old")[k]),
-            )
-        ).alias("key"),
-        "old",
+    new = hashes.join(pairs, on=SNAPSHOT_KEY).withColumns({f"same_{c}": F.col(c) for c in same})
+    both = new.join(old, on=[*SHEET_KEY, "prev_created_at", *[f"same_{c}" for c in same]])
+    return both.where(F.col("hash") != F.col("prev_hash")).select(*SNAPSHOT_KEY, "prev_created_at", "row_no", "prev_row_no")
+
+
+def cell_change_log(history: DataFrame, pairs: DataFrame | None = None, by_item: bool = False) -> DataFrame:
+    """Every cell whose value differs from the same row and key one snapshot earlier.
+
+    Rows match on row number or, with ``by_item``, on order item, so that a row inserted above causes
+    no changes (see ``changed_rows``); rows without a partner give nothing.  Keys present in only one
+    of the rows are ignored, so a renamed key is not a change.  Item, quantity and codes come from
+    the newer row.  ``pairs`` limits the result to given (snapshot, previous snapshot) pairs.
+    """
+    pairs = checkpointed(changed_pairs(history, pairs))
+    rows = sheet_rows(restrict_to(history, _both_sides(pairs)), distinct=False)
+    moved = checkpointed(changed_rows(rows, pairs, by_item))
+
+    row_key = [*SNAPSHOT_KEY, "row_no"]
+    earlier = moved.select(*SHEET_KEY, F.col("prev_created_at").alias("created_at"), F.col("prev_row_no").alias("row_no"))
+    contents = restrict_to(rows, moved.select(*row_key).unionByName(earlier).distinct(), on=row_key).dropDuplicates(row_key)
+    old = contents.select(
+        *SHEET_KEY, F.col("created_at").alias("prev_created_at"), F.col("row_no").alias("prev_row_no"), F.col("vals").alias("old")
     )
-    changed = changed.join(pairs.select(*SNAPSHOT_KEY, "prev_created_at"), on=[*SNAPSHOT_KEY, "prev_created_at"])
-    qty = F.when(F.col("new")["qty_of_valves"].isNotNull(), F.col("new")["qty_of_valves"]).otherwise(
-        F.col("new")["qty_of_pumps"]
+    changed = moved.join(contents.withColumnRenamed("vals", "new"), on=row_key).join(old, on=[*SHEET_KEY, "prev_created_at", "prev_row_no"])
+    differs = F.filter(
+        F.map_keys("new"), lambda k: F.map_contains_key(F.col("old"), k) & ~F.col("new")[k].eqNullSafe(F.col("old")[k])
     )
+    changed = changed.withColumn("key", F.explode(differs))
+    qty = F.coalesce(F.col("new")["qty_of_valves"], F.col("new")["qty_of_pumps"])
     return changed.select(
         "created_at",
         "prev_created_at",
         "manuf",
         "sheet_name",
         "row_no",
+        *(["prev_row_no"] if by_item else []),
         project_of_sheet(F.col("sheet_name")).alias("project"),
         F.col("new")["po_item"].alias("po_item"),
         qty.alias("qty"),

@@ -117,21 +117,21 @@ def snapshot_as_of(history: DataFrame, cutoff) -> DataFrame:
     return with_sizes(history, keys).select("manuf", "sheet_name", "created_at", "n_rows")
 
 
-# Largest number of snapshot keys shipped to every task for a semi-join
-# (three columns, well under 100 MB); above it the semi-join shuffles.
+# Largest number of keys shipped to every task for a semi-join (a few
+# columns, well under 100 MB); above it the semi-join shuffles.
 MAX_BROADCAST_KEYS = 500_000
 
 
-def restrict_to(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``history`` whose snapshot key is in ``keys`` (a semi-join).
+def restrict_to(history: DataFrame, keys: DataFrame, on: list[str] = SNAPSHOT_KEY) -> DataFrame:
+    """Rows of ``history`` whose key is in ``keys`` (a semi-join).
 
     ``keys`` has one row per sheet (or per chosen snapshot), which is far
     smaller than the history.  It is counted first - a key-only scan - and
     broadcast when it holds at most ``MAX_BROADCAST_KEYS`` rows, so the
     history's content is filtered in place instead of being shuffled.
-    Beyond that bound the semi-join shuffles on the snapshot key.
+    Beyond that bound the semi-join shuffles on the key.
     """
-    k = keys.select(*SNAPSHOT_KEY)
+    k = keys.select(*on)
     if k.count() <= MAX_BROADCAST_KEYS:
         k = F.broadcast(k)
-    return history.join(k, on=SNAPSHOT_KEY, how="left_semi")
+    return history.join(k, on=on, how="left_semi")

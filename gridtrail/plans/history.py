@@ -68,6 +68,11 @@ def cell_change_log(spark: SparkSession, base: str) -> DataFrame:
     return _as_timestamp(change_ops.cell_change_log(_values(spark, base)), "created_at", "prev_created_at")
 
 
+def item_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Cell changes by order item, which inserted and moved rows don't disturb."""
+    return _as_timestamp(change_ops.cell_change_log(_values(spark, base), by_item=True), "created_at", "prev_created_at")
+
+
 def date_slips(spark: SparkSession, base: str) -> DataFrame:
     return _as_timestamp(change_ops.date_slips(change_ops.cell_change_log(_values(spark, base))), "created_at")
 

@@ -6,31 +6,26 @@ Arriving snapshot rows are processed per micro-batch (``foreachBatch``):
    by the batch id; a batch replayed after a failure appends an exact
    repeat, which counts once like any repeated snapshot;
 2. for the sheets the batch touches, the snapshot keys in the store (keys
-   only, no content) give the consecutive pairs; pairs with a new
-   snapshot on either side are the ones to compute, and a pair that a
-   late snapshot splits is no longer consecutive and is withdrawn;
-3. the slips of the new pairs are computed from the contents of just
-   those snapshots and merged with the kept slips of the sheet;
-4. the touched sheets' complete slips are appended as ``slips/batch=<id>``
-   together with a marker row per touched sheet; a sheet's current slips
-   are those of the newest batch whose marker names it, so a sheet whose
-   slips all disappeared is current with none.  Nothing is rewritten.
-
-Progress lives in the stream's checkpoint; a restart replays at most the
-unfinished batch, whose outputs only repeat rows exactly, so nothing is
-lost or doubled.  An exact repeat of a stored snapshot changes no pair and adds
-nothing.
+   only, no content) give the consecutive pairs before and after it.  A new
+   snapshot adds pairs, and a late one also parts a pair that was consecutive;
+3. only the snapshots of added and parted pairs are compared, and their slips
+   are appended to the log ``slips/batch=<id>`` as ``added`` or ``withdrawn``.
+
+A batch therefore writes what it changed and nothing else.  A parted pair
+never becomes consecutive again, so the current slips are those added and
+never withdrawn, whatever is repeated.  Progress lives in the stream's
+checkpoint; a restart replays at most the unfinished batch, whose outputs
+only repeat rows exactly, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
-from ..session import checkpointed
 from ..sources.files import exists
 from ..sources.snapshots import SHEET_KEY, SNAPSHOT_KEY
 
@@ -38,13 +33,6 @@ SLIP_COLUMNS = ["created_at", "manuf", "sheet_name", "row_no", "po_item", "key",
 PAIR = ["manuf", "sheet_name", "created_at", "prev_created_at"]
 
 
-def _consecutive_pairs(keys: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*SHEET_KEY).orderBy("created_at")
-    return keys.select(*SNAPSHOT_KEY, F.lag("created_at").over(w).alias("prev_created_at")).where(
-        F.col("prev_created_at").isNotNull()
-    )
-
-
 def pair_slips(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """Date slips of the given consecutive pairs, with the pair's earlier run time."""
     changes = change_ops.cell_change_log(history, pairs)
@@ -66,42 +54,20 @@ class SlipWatch:
         self.checkpoint = os.path.join(root, "checkpoint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         rows = batch.select(*SNAPSHOT_KEY, "content")
         rows.write.mode("append").parquet(os.path.join(self.store, f"batch={batch_id}"))
-        store = spark.read.parquet(self.store).select(*SNAPSHOT_KEY, "content")
         touched = rows.select(*SHEET_KEY).distinct()
-        new_keys = rows.select(*SNAPSHOT_KEY).distinct()
-        keys = store.select(*SNAPSHOT_KEY).distinct().join(touched, on=SHEET_KEY, how="left_semi")
-        pairs = _consecutive_pairs(keys)
-        is_new = new_keys.withColumn("_new", F.lit(True))
-        flagged = pairs.join(is_new, on=SNAPSHOT_KEY, how="left").join(
-            is_new.withColumnRenamed("created_at", "prev_created_at").withColumnRenamed("_new", "_prev_new"),
-            on=[*SHEET_KEY, "prev_created_at"], how="left",
-        )
-        to_compute = flagged.where(F.col("_new").isNotNull() | F.col("_prev_new").isNotNull()).select(*PAIR)
-        still_valid = flagged.where(F.col("_new").isNull() & F.col("_prev_new").isNull()).select(*PAIR)
-        fresh = pair_slips(store.join(touched, on=SHEET_KEY, how="left_semi"), to_compute)
-        parts = [fresh]
-        current = self._current()
-        if current is not None:
-            old = current.where(F.col("key").isNotNull()).join(touched, on=SHEET_KEY, how="left_semi")
-            parts.append(old.join(still_valid, on=PAIR, how="left_semi").select(*fresh.columns).distinct())
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        markers = touched.select(
-            *[F.lit(None).cast(t).alias(c) for c, t in [("created_at", "timestamp"), ("prev_created_at", "timestamp")]],
-            *SHEET_KEY,
-        )
-        out = checkpointed(merged.unionByName(markers, allowMissingColumns=True))
-        out.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
-
-    def _current(self) -> DataFrame | None:
-        """Per sheet, the rows of the newest batch that touched it (its marker included)."""
-        if not exists(self.spark, self.slips):
-            return None
-        written = self.spark.read.parquet(self.slips)
-        newest = written.where(F.col("key").isNull()).groupBy(*SHEET_KEY).agg(F.max("batch").alias("batch"))
-        return written.join(newest, on=[*SHEET_KEY, "batch"], how="left_semi").drop("batch")
+        store = self.spark.read.parquet(self.store).join(touched, on=SHEET_KEY, how="left_semi")
+        before = change_ops.snapshot_pairs(store.where(F.col("batch") != batch_id)).select(*PAIR)
+        after = change_ops.snapshot_pairs(store).select(*PAIR)
+        pairs = after.join(before, on=PAIR, how="left_anti").withColumn("change", F.lit("added"))
+        pairs = pairs.unionByName(before.join(after, on=PAIR, how="left_anti").withColumn("change", F.lit("withdrawn")))
+        # Parted pairs aren't consecutive in the store any more, so each kind is compared among its own snapshots.
+        for change in ("added", "withdrawn"):
+            of = pairs.where(F.col("change") == change).select(*PAIR)
+            kept = store if change == "added" else store.where(F.col("batch") != batch_id)
+            slips = pair_slips(kept.select(*SNAPSHOT_KEY, "content"), of).withColumn("change", F.lit(change))
+            slips.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
 
     def run(self, source: DataFrame, available_now: bool = True):
         """Start the watch over a snapshot stream; ``available_now`` drains what has arrived and stops."""
@@ -111,11 +77,14 @@ class SlipWatch:
         return writer.start()
 
     def result(self) -> DataFrame:
-        current = self._current()
-        if current is None:
+        """The current slips: those added and not withdrawn."""
+        if not exists(self.spark, self.slips):
             schema = "created_at timestamp, manuf string, sheet_name string, row_no int, po_item string, key string, old_date date, new_date date, days int"
             return self.spark.createDataFrame([], schema)
-        return current.where(F.col("key").isNotNull()).select(*SLIP_COLUMNS).distinct()
+        log = self.spark.read.parquet(self.slips)
+        withdrawn = log.where(F.col("change") == "withdrawn").select(*PAIR)
+        added = log.where(F.col("change") == "added").drop("batch", "change").distinct()
+        return added.join(withdrawn, on=PAIR, how="left_anti").select(*SLIP_COLUMNS)
 
 
 def snapshot_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
