@@ -2,11 +2,10 @@
 
 Workbook rows are cut into tables by locating the header row per request
 (an aggregate) and reading cells by the header's column positions.
-Matching a request's codes to workbook lines is a substring test; it is
-run as an equi-join rather than as all code/line pairs: every line's code
-text is cut into its substrings of each length some requested code has,
-and those are joined to the codes on (request, text).  The work per line
-grows with its text length, never with the number of codes or lines.
+Matching a request's codes to workbook lines is a substring test.  It starts
+from an index of the short pieces that each line's code text holds: a code is
+looked up by its rarest piece, and only the lines found are searched for the
+whole code.  The hits are stored once and serve every figure of a report.
 """
 
 from __future__ import annotations
@@ -15,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import expand_codes
+from ..session import checkpointed
 
 PO_ANCHOR = "KKS Code"
 CS_ANCHOR = "HNS Code"
+#: Characters of an indexed piece; less where a request names a shorter code.
+PIECE_LENGTH = 6
 
 # Month names as the contract documents print them: Russian genitive, English.
 MONTHS_RU = ["января", "февраля", "марта", "апреля", "мая", "июня", "июля", "августа", "сентября", "октября", "ноября", "декабря"]
@@ -75,29 +77,38 @@ def request_codes(requests: DataFrame) -> DataFrame:
     ).select("request_id", (F.col("pos") + 1).cast("int").alias("position"), "code")
 
 
-def _lines_containing(codes: DataFrame, lines: DataFrame) -> DataFrame:
-    """(request_id, position, row_idx) for every line whose kks contains the code."""
-    lengths = codes.select("request_id", F.length("code").alias("len")).distinct()
-    lk = (
-        lines.where(F.col("kks").isNotNull())
-        .select("request_id", "row_idx", "kks")
-        .join(lengths, on="request_id")
-        .where(F.length("kks") >= F.col("len"))
+def _pieces(text: str) -> Column:
+    """The different pieces of ``size`` characters in a text; a shorter text is one piece."""
+    text, size = F.col(text), F.col("size")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))).alias("piece")
+
+
+def code_hits(requests: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame:
+    """Each requested code's lines whose code text contains it: ``request_id, position, code, kind, row_idx``.
+
+    ``kind`` is PO or CS.  The result is stored, so that all figures share one search.
+    """
+    codes = request_codes(requests)
+    sizes = codes.groupBy("request_id").agg(F.least(F.min(F.length("code")), F.lit(PIECE_LENGTH)).alias("size"))
+    lines = po.select(F.lit("PO").alias("kind"), "request_id", "row_idx", "kks").unionByName(
+        cs.select(F.lit("CS").alias("kind"), "request_id", "row_idx", "kks")
     )
-    starts = F.sequence(F.lit(1), F.length("kks") - F.col("len") + 1)
-    subs = lk.select(
-        "request_id",
-        "row_idx",
-        F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(F.col("kks"), i, F.col("len"))))).alias("code"),
+    lines = lines.where(F.col("kks").isNotNull()).join(sizes, on="request_id")
+    index = lines.select("kind", "request_id", "row_idx", _pieces("kks"))
+    held = index.groupBy("request_id", "piece").agg(F.count(F.lit(1)).alias("lines"))
+    probes = codes.join(sizes, on="request_id").select("request_id", "position", "code", _pieces("code"))
+    probes = probes.join(held, on=["request_id", "piece"], how="left").groupBy("request_id", "position", "code").agg(
+        F.min_by("piece", F.coalesce("lines", F.lit(0))).alias("piece")
     )
-    return codes.join(subs, on=["request_id", "code"]).select("request_id", "position", "row_idx").distinct()
+    found = probes.join(index, on=["request_id", "piece"]).join(lines, on=["kind", "request_id", "row_idx"])
+    return checkpointed(found.where(F.contains("kks", "code")).select("request_id", "position", "code", "kind", "row_idx"))
 
 
-def code_matches(requests: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame:
-    codes = request_codes(requests)
-    po_hits = _lines_containing(codes, po).groupBy("request_id", "position").agg(F.count(F.lit(1)).alias("po_matches"))
-    cs_hits = _lines_containing(codes, cs).groupBy("request_id", "position").agg(F.count(F.lit(1)).alias("cs_matches"))
-    m = codes.join(po_hits, on=["request_id", "position"], how="left").join(cs_hits, on=["request_id", "position"], how="left")
+def code_matches(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """How many PO and CS lines mention each requested code, and whether that makes it acceptable."""
+    count = [F.count(F.when(F.col("kind") == kind, 1)).alias(f"{kind.lower()}_matches") for kind in ("PO", "CS")]
+    m = request_codes(requests).join(hits.groupBy("request_id", "position").agg(*count), on=["request_id", "position"], how="left")
     m = m.select(
         "request_id", "position", "code",
         F.coalesce("po_matches", F.lit(0)).cast("long").alias("po_matches"),
@@ -109,14 +120,16 @@ def code_matches(requests: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame
     return m.withColumn("code_no", F.when(F.col("accepted"), code_no).cast("int"))
 
 
-def usage_lines(matches: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame:
+def _lines_hit(hits: DataFrame, kind: str, lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the lines that mention each code."""
+    of_kind = hits.where(F.col("kind") == kind).select("request_id", "position", "row_idx")
+    return of_kind.join(lines.select("request_id", "row_idx", *columns), on=["request_id", "row_idx"])
+
+
+def usage_lines(matches: DataFrame, hits: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame:
     acc = matches.where("accepted").select("request_id", "position", "code", "code_no")
-    po_line = _lines_containing(acc.select("request_id", "position", "code"), po).join(
-        po.select("request_id", "row_idx", "product_type"), on=["request_id", "row_idx"]
-    ).select("request_id", "position", "product_type")
-    cs_lines = _lines_containing(acc.select("request_id", "position", "code"), cs).join(
-        cs.select("request_id", F.col("row_idx"), "eq", "price_usd"), on=["request_id", "row_idx"]
-    )
+    po_line = _lines_hit(hits, "PO", po, "product_type").drop("row_idx")
+    cs_lines = _lines_hit(hits, "CS", cs, "eq", "price_usd")
     j = acc.join(cs_lines, on=["request_id", "position"]).join(po_line, on=["request_id", "position"], how="left")
     price = F.col("price_usd").cast("decimal(18,2)")
     zero = F.lit(0).cast("decimal(18,2)")
@@ -128,15 +141,13 @@ def usage_lines(matches: DataFrame, po: DataFrame, cs: DataFrame) -> DataFrame:
     )
 
 
-def usage_totals(requests: DataFrame, matches: DataFrame, lines: DataFrame, po: DataFrame) -> DataFrame:
+def usage_totals(requests: DataFrame, matches: DataFrame, lines: DataFrame, hits: DataFrame, po: DataFrame) -> DataFrame:
     acc = matches.where("accepted")
     per_req = acc.groupBy("request_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "code"))), lambda s: s["code"]), ", ").alias("codes"),
         F.count(F.lit(1)).cast("int").alias("n_codes"),
     )
-    po_line = _lines_containing(acc.select("request_id", "position", "code"), po).join(
-        po.select("request_id", "row_idx", "product_type"), on=["request_id", "row_idx"]
-    )
+    po_line = _lines_hit(hits, "PO", po, "product_type").join(acc, on=["request_id", "position"], how="left_semi")
     types = po_line.where(F.col("product_type").isNotNull()).groupBy("request_id").agg(
         F.array_join(F.array_sort(F.collect_set("product_type")), ", ").alias("product_types")
     )

@@ -40,18 +40,23 @@ def _tables(spark, base):
 
 
 def request_code_matches(spark: SparkSession, base: str) -> DataFrame:
-    return u.code_matches(*_tables(spark, base))
+    req, po, cs = _tables(spark, base)
+    return u.code_matches(req, u.code_hits(req, po, cs))
+
+
+def _lines_and_totals(req: DataFrame, po: DataFrame, cs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    hits = u.code_hits(req, po, cs)
+    matches = u.code_matches(req, hits)
+    lines = u.usage_lines(matches, hits, po, cs)
+    return lines, u.usage_totals(req, matches, lines, hits, po)
 
 
 def material_usage_lines(spark: SparkSession, base: str) -> DataFrame:
-    req, po, cs = _tables(spark, base)
-    return u.usage_lines(u.code_matches(req, po, cs), po, cs)
+    return _lines_and_totals(*_tables(spark, base))[0]
 
 
 def material_usage_totals(spark: SparkSession, base: str) -> DataFrame:
-    req, po, cs = _tables(spark, base)
-    m = u.code_matches(req, po, cs)
-    return u.usage_totals(req, m, u.usage_lines(m, po, cs), po)
+    return _lines_and_totals(*_tables(spark, base))[1]
 
 
 def request_period_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -66,10 +71,7 @@ def _run_rows(req: DataFrame, wb: DataFrame):
     todo = u.unprocessed(req).select("request_id")
     mine = req.join(todo, on="request_id", how="left_semi")
     wb = wb.join(todo, on="request_id", how="left_semi")
-    po, cs = u.po_code_table(wb), u.cs_parts_table(wb)
-    m = u.code_matches(mine, po, cs)
-    lines = u.usage_lines(m, po, cs)
-    totals = u.usage_totals(mine, m, lines, po)
+    lines, totals = _lines_and_totals(mine, u.po_code_table(wb), u.cs_parts_table(wb))
     counts = lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_lines"))
     result = totals.join(counts, on="request_id", how="left").select(
         "request_id", "codes", "pieces", "product_types", "total_usd",

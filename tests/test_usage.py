@@ -49,15 +49,16 @@ def test_tables_lines_and_totals(spark):
     assert sorted(csr) == [2, 3, 4, 5, 7]
     assert (csr[3].kks, csr[3].project, csr[3].eq_type) == ("K1", "P1", None)
     assert csr[7].price_usd is None and str(csr[2].price_usd) == "10.00"
-    m = u.code_matches(req, po, cs)
+    hits = u.code_hits(req, po, cs)
+    m = u.code_matches(req, hits)
     got = sorted((r.request_id, r.position, r.code, r.po_matches, r.cs_matches, r.accepted, r.code_no) for r in m.collect())
     assert got == [
         ("R1", 1, "K1", 1, 2, True, 1), ("R1", 2, "K2", 2, 1, False, None), ("R1", 3, "K3", 1, 1, True, 2),
         ("R2", 1, "K1", 0, 0, False, None)]
-    lines = u.usage_lines(m, po, cs)
+    lines = u.usage_lines(m, hits, po, cs)
     assert sorted((r.code_no, r.code, r.cs_row_idx, r.product_type, r.material) for r in lines.collect()) == [
         (1, "K1", 2, "Gate valve", "Nut"), (1, "K1", 3, "Gate valve", "Seal"), (2, "K3", 5, None, "Bolt")]
-    totals = {r.request_id: r for r in u.usage_totals(req, m, lines, po).collect()}
+    totals = {r.request_id: r for r in u.usage_totals(req, m, lines, hits, po).collect()}
     assert (totals["R1"].codes, totals["R1"].n_codes, totals["R1"].pieces, totals["R1"].product_types) == (
         "K1, K3", 2, 6, "Gate valve")
     assert str(totals["R1"].total_usd) == "22.00"
@@ -81,6 +82,18 @@ def test_substring_matching_matches_brute_force(spark, medium):
     assert n == len(got) and n > 0
 
 
+def test_short_and_odd_codes_match_as_substrings(spark):
+    texts = ["12ABC345DE678", "12ABC345DE679\n12ABC345DE678", "AB", "", None, "ABABABABABAB", "x12abc345de678"]
+    asked = ["12ABC345DE678, 345DE67, DE678", "AB, 12ABC345DE67", "A, Z", "", "ABABAB, BABABA, ABABABABABABAB"]
+    t = dt.datetime(2026, 1, 5)
+    req = spark.createDataFrame([(str(i), "P", codes, "", "", None, t) for i, codes in enumerate(asked)], REQ)
+    rows = [(str(i), row, text) for i in range(len(asked)) for row, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "request_id string, row_idx int, kks string")
+    got = {(r.request_id, r.code): (r.po_matches, r.cs_matches) for r in u.code_matches(req, u.code_hits(req, lines, lines.limit(0))).collect()}
+    want = {(str(i), code): (sum(code in t for t in texts if t is not None), 0) for i, codes in enumerate(asked) for code in codes.split(", ")}
+    assert got == want
+
+
 def test_period_labels(spark):
     got = {r.request_id: r for r in u.period_labels(_requests(spark)).collect()}
     assert list(got) == ["R1"]
