@@ -23,9 +23,10 @@ COPY_LIST = ["planning@plant-works.example"]
 
 
 def current_owners(owners: DataFrame) -> DataFrame:
-    """One row per project: the owner and email of the latest assignment."""
+    """One row per project: the owner and email of the latest assignment, of equally late ones the smallest name."""
+    order = F.struct(-F.unix_micros(F.col("assigned_at").cast("timestamp")), "owner")
     return owners.groupBy("project").agg(
-        F.max_by(F.struct("owner", "email", "assigned_at"), "assigned_at").alias("o")
+        F.min_by(F.struct("owner", "email", "assigned_at"), order).alias("o")
     ).select("project", "o.owner", "o.email", "o.assigned_at")
 
 
@@ -126,3 +127,34 @@ def resolve_owners(values: DataFrame, owners: DataFrame, manufacturers: DataFram
     j = s.join(current_owners(owners).drop("assigned_at"), on="project", how="left")
     status = F.when(F.col("owner").isNull(), "no_owner").when(F.col("email").isNull(), "no_email").otherwise("ok")
     return j.select("manuf", "sheet_name", "project", "project_code", "owner", "email", status.alias("status"))
+
+
+def shift_digest(shifts: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per manufacturer with a day's date shifts, nested by responsible engineer and purchase order.
+
+    ``shifts`` has the rows of ``shift_register`` with ``po_no`` and ``readiness_to_res_inspection``.
+    ``engineers`` holds each engineer (null where the project has none) with ``orders``, each of which has its
+    lines numbered from 1 in the order of run time, row and key.  ``record_ids`` names the shifts covered.
+    A row is one message and no larger than the day's shifts of one manufacturer.
+    """
+    record = F.concat_ws("/", "sheet_name", F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"), "row_no", "key")
+    lines = shifts.join(current_owners(owners).select("project", "owner"), on="project", how="left").select(
+        "manuf", "owner", "po_no",
+        F.struct(
+            "created_at", "row_no", "key", record.alias("record_id"),
+            F.replace("po_item", F.lit(","), F.lit(".")).alias("item"), "days",
+            F.coalesce("stage_name_ru", "key").alias("stage"), F.col("readiness_to_res_inspection").alias("inspection"),
+        ).alias("line"),
+    )
+    numbered = F.transform(
+        F.sort_array(F.collect_list("line")),
+        lambda x, i: F.struct((i + 1).alias("no"), x["item"].alias("item"), x["days"].alias("days"), x["stage"].alias("stage"), x["inspection"].alias("inspection")),
+    )
+    orders = lines.groupBy("manuf", "owner", "po_no").agg(numbered.alias("lines"), F.collect_list("line.record_id").alias("ids"))
+    engineers = orders.groupBy("manuf", "owner").agg(
+        F.sort_array(F.collect_list(F.struct("po_no", "lines"))).alias("orders"), F.flatten(F.collect_list("ids")).alias("ids")
+    )
+    return engineers.groupBy("manuf").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("owner").alias("engineer"), "orders"))).alias("engineers"),
+        F.sort_array(F.flatten(F.collect_list("ids"))).alias("record_ids"),
+    )

@@ -30,14 +30,23 @@ def snapshot_pairs(history: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(history: DataFrame) -> DataFrame:
+    """Each snapshot with a hash of its text, and the run time and hash of the one before."""
+    w = Window.partitionBy(*SHEET_KEY).orderBy("created_at")
+    hashes = history.select(*SNAPSHOT_KEY, F.xxhash64("content").alias("hash")).groupBy(*SNAPSHOT_KEY).agg(F.min("hash").alias("hash"))
+    return hashes.select(*SNAPSHOT_KEY, "hash", *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("created_at", "hash")])
+
+
+def sheet_versions(history: DataFrame) -> DataFrame:
+    """The snapshots that stored a sheet for the first time or with another text than the run before."""
+    return _hashed(history).where(~F.col("hash").eqNullSafe(F.col("prev_hash"))).select(*SNAPSHOT_KEY)
+
+
 def changed_pairs(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The consecutive pairs of ``snapshot_pairs`` whose stored text differs, or those among ``pairs``."""
     if pairs is not None:
         history = restrict_to(history, _both_sides(pairs))
-    w = Window.partitionBy(*SHEET_KEY).orderBy("created_at")
-    hashes = history.select(*SNAPSHOT_KEY, F.xxhash64("content").alias("hash")).groupBy(*SNAPSHOT_KEY).agg(F.min("hash").alias("hash"))
-    before = hashes.select(*SNAPSHOT_KEY, "hash", *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("created_at", "hash")])
-    changed = before.where(F.col("hash") != F.col("prev_hash")).select(*SNAPSHOT_KEY, "prev_created_at")
+    changed = _hashed(history).where(F.col("hash") != F.col("prev_hash")).select(*SNAPSHOT_KEY, "prev_created_at")
     return changed if pairs is None else changed.join(pairs, on=[*SNAPSHOT_KEY, "prev_created_at"], how="left_semi")
 
 
@@ -80,13 +89,16 @@ def changed_rows(rows: DataFrame, pairs: DataFrame, by_item: bool = False) -> Da
     return both.where(F.col("hash") != F.col("prev_hash")).select(*SNAPSHOT_KEY, "prev_created_at", "row_no", "prev_row_no")
 
 
-def cell_change_log(history: DataFrame, pairs: DataFrame | None = None, by_item: bool = False) -> DataFrame:
+def cell_change_log(
+    history: DataFrame, pairs: DataFrame | None = None, by_item: bool = False, fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Every cell whose value differs from the same row and key one snapshot earlier.
 
     Rows match on row number or, with ``by_item``, on order item, so that a row inserted above causes
     no changes (see ``changed_rows``); rows without a partner give nothing.  Keys present in only one
     of the rows are ignored, so a renamed key is not a change.  Item, quantity and codes come from
-    the newer row.  ``pairs`` limits the result to given (snapshot, previous snapshot) pairs.
+    the newer row, as do the cells named in ``fields``.  ``pairs`` limits the result to given
+    (snapshot, previous snapshot) pairs.
     """
     pairs = checkpointed(changed_pairs(history, pairs))
     rows = sheet_rows(restrict_to(history, _both_sides(pairs)), distinct=False)
@@ -115,6 +127,7 @@ def cell_change_log(history: DataFrame, pairs: DataFrame | None = None, by_item:
         F.col("new")["po_item"].alias("po_item"),
         qty.alias("qty"),
         F.col("new")["kks"].alias("kks"),
+        *[F.col("new")[f].alias(f) for f in fields],
         "key",
         F.col("old")[F.col("key")].alias("old_value"),
         F.col("new")[F.col("key")].alias("new_value"),
@@ -146,11 +159,11 @@ def date_slips(changes: DataFrame) -> DataFrame:
     )
 
 
-def shift_register(changes: DataFrame, stages: DataFrame) -> DataFrame:
+def shift_register(changes: DataFrame, stages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Date shifts in either direction with process names of the key.
 
     ``stages`` is the fixed milestone dimension; the planner broadcasts it
-    from its file statistics.
+    from its file statistics.  ``keep`` names further columns of ``changes`` to return.
     """
     d = dated_changes(changes).where(F.col("days") != 0)
     st = stages.select(F.col("stage_name").alias("key"), "stage_name_ru", "process_en", "process_ru")
@@ -172,6 +185,7 @@ def shift_register(changes: DataFrame, stages: DataFrame) -> DataFrame:
         "old_date",
         "new_date",
         F.col("days").cast("int").alias("days"),
+        *keep,
     )
 
 

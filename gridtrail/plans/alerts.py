@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts as al
@@ -13,11 +13,11 @@ from ..sources.tables import read_table
 REPORT_DAY = "2026-02-13"
 
 
-def _day_changes(spark, base, day):
+def _day_changes(spark, base, day, fields=()):
     """The day's cell changes; only its snapshots and the ones right before them are read in full."""
     values = read_table(spark, base, "schedule_values")
     pairs = change_ops.snapshot_pairs(values).where(F.to_date("created_at") == F.lit(day).cast("date"))
-    return change_ops.cell_change_log(values, pairs)
+    return change_ops.cell_change_log(values, pairs, fields=fields)
 
 
 def _day_slips(spark, base, day):
@@ -59,25 +59,16 @@ def resolve_sheet_owners(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_shift_digest(spark: SparkSession, base: str, day: str = REPORT_DAY) -> DataFrame:
-    """Per manufacturer, engineer and project: the day's date shifts as numbered lines.
+    """The day's date shifts as one message per manufacturer, by engineer and purchase order.
 
-    Shifts in either direction come from the change log; each project is
-    labelled with its portfolio name.  Lines are numbered inside one
-    (manufacturer, engineer, project) group by run time, row and key.
+    ``project_names`` gives the portfolio name of each project that the message mentions.
     """
-    shifts = change_ops.shift_register(_day_changes(spark, base, day), read_table(spark, base, "project_stages"))
-    owners = al.current_owners(read_table(spark, base, "project_owners")).select("project", "owner")
+    changes = _day_changes(spark, base, day, fields=("po_no", "res_po", "readiness_to_res_inspection"))
+    shifts = change_ops.shift_register(changes, read_table(spark, base, "project_stages"), keep=("sheet_name", "po_no", "res_po", "readiness_to_res_inspection"))
+    shifts = checkpointed(shifts.withColumn("po_no", F.coalesce("po_no", "res_po")))
     names = read_table(spark, base, "portfolio").groupBy(F.col("project_no").alias("project")).agg(
-        F.max_by("name", "created_time").alias("project_name")
-    )
-    j = shifts.join(owners, on="project", how="left").join(names, on="project", how="left")
-    w = Window.partitionBy("manuf", "owner", "project").orderBy("created_at", "row_no", "key")
-    text = F.concat_ws(
-        " ", F.concat(F.lit("item "), F.coalesce("po_item", F.lit(""))), F.coalesce("stage_name_ru", "key"),
-        F.concat(F.col("old_date").cast("string"), F.lit(" -> "), F.col("new_date").cast("string")),
-        F.concat(F.lit("("), F.col("days").cast("string"), F.lit(" d)")),
-    )
-    return j.select(
-        "manuf", F.coalesce("owner", F.lit("")).alias("owner"), "project", "project_name",
-        F.row_number().over(w).cast("int").alias("line_no"), text.alias("line"),
+        F.max_by("name", "created_time").alias("name")
     )
+    named = shifts.select("manuf", "project").distinct().join(names, on="project")
+    named = named.groupBy("manuf").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("project", "name")))).alias("project_names"))
+    return al.shift_digest(shifts, read_table(spark, base, "project_owners")).join(named, on="manuf", how="left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gridtrail.operators import alerts as al
+from gridtrail.plans import alerts, history
 
 SLIPS = "created_at timestamp, manuf string, sheet_name string, row_no int, po_item string, key string, old_date date, new_date date, days int"
 OWNERS = "project string, owner string, email string, assigned_at timestamp"
@@ -69,3 +70,39 @@ def test_sheet_owner_codes(spark):
         "P111-2": ("P111", "P111-VM-2", "ok"), "P111": ("P111", "P111-VM", "ok"), "P111-12": ("P111", "P111-12-VM", "ok"),
         "P222 (old)": ("P222", "P222-VM", "no_email"), "Summary": (None, "Summary-VM", "no_owner"),
     }
+
+
+def test_shift_digest_nests_engineers_and_orders(spark):
+    # Made-up shifts: two orders of one engineer, one without an engineer, and a second manufacturer.
+    t = [dt.datetime(2026, 2, 13, h) for h in (8, 9)]
+    shifts = [
+        (t[1], "Acme", "P1-1", 7, "P1", "P1-AC-1", "1,2", "testing_start", "Тест", 3, "01.03.2026"),
+        (t[0], "Acme", "P1-1", 9, "P1", "P1-AC-1", "1.3", "shipment_date", None, -2, ""),
+        (t[0], "Acme", "P1-2", 4, "P1", "P1-AC-2", None, "testing_start", "Тест", 1, None),
+        (t[0], "Acme", "P9", 4, "P9", None, "1.1", "testing_start", "Тест", 5, None),
+        (t[0], "Bolt", "P1", 2, "P1", "P1-BO-1", "1.1", "testing_start", "Тест", 8, None),
+    ]
+    columns = (
+        "created_at timestamp, manuf string, sheet_name string, row_no int, project string, po_no string, po_item string, "
+        "key string, stage_name_ru string, days int, readiness_to_res_inspection string"
+    )
+    owners = [("P1", "Zoe", "z@x", t[0]), ("P1", "Ann", "a@x", t[1]), ("P1", "Bea", "b@x", t[1])]
+    df = spark.createDataFrame(shifts, columns)
+    got = {r.manuf: r for r in al.shift_digest(df, spark.createDataFrame(owners, "project string, owner string, email string, assigned_at timestamp")).collect()}
+    acme = [(e.engineer, [(o.po_no, [tuple(line) for line in o.lines]) for o in e.orders]) for e in got["Acme"].engineers]
+    assert acme == [
+        (None, [(None, [(1, "1.1", 5, "Тест", None)])]),
+        ("Ann", [
+            ("P1-AC-1", [(1, "1.3", -2, "shipment_date", ""), (2, "1.2", 3, "Тест", "01.03.2026")]),
+            ("P1-AC-2", [(1, None, 1, "Тест", None)]),
+        ]),
+    ]
+    assert len(got["Acme"].record_ids) == 4 and got["Bolt"].record_ids == ["P1/2026-02-13 08:00:00/2/testing_start"]
+
+
+def test_day_digest_covers_every_shift(spark, medium):
+    day = alerts.REPORT_DAY
+    want = [r for r in history.shift_register_export(spark, medium).collect() if str(r.created_at.date()) == day]
+    rows = alerts.legacy_shift_digest(spark, medium).collect()
+    assert sum(len(r.record_ids) for r in rows) == len(want) > 0
+    assert sum(len(o.lines) for r in rows for e in r.engineers for o in e.orders) == len(want)
