@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..operators import typed
 from ..operators.snapshots import _ts
 from ..session import checkpointed
-from ..sources.files import committed, exists, folders
+from ..sources.files import exists
+from ..sources.keyed import upsert_keyed
 from ..sources.tables import read_table
 from .history import REPORT_AS_OF, _as_timestamp
 
@@ -67,36 +68,12 @@ def master_schema_columns(spark: SparkSession, base: str, as_of: str = REPORT_AS
 
 
 def upsert_version(spark: SparkSession, batch: DataFrame, key: str, registry: str, version: str) -> str:
-    """Write ``registry/version`` = the newest registry version upserted with ``batch``.
+    """Upsert ``batch`` into ``registry`` by ``key`` as a new version; ``read_keyed`` reads the registry.
 
-    Keys in the batch replace their earlier entry (supplied fields win,
-    fields the batch lacks keep their old values); other keys are kept,
-    nothing is deleted.  Rows with a null key are failing records: they
-    are written to ``registry/version_rejected`` and skipped.  Versions
-    are folders named in increasing order; the one read is never touched.
+    Rows with a null key are failing records: they are written to ``<registry>_rejected/version`` and skipped.
     """
-    out = os.path.join(registry, version)
-    versions = [v for v in folders(spark, registry) if not v.endswith("_rejected") and committed(spark, os.path.join(registry, v))]
-    good = batch.where(F.col(key).isNotNull())
-    batch.where(F.col(key).isNull()).write.mode("errorifexists").parquet(out + "_rejected")
-    if versions:
-        old = spark.read.parquet(os.path.join(registry, versions[-1]))
-        cols = list(dict.fromkeys(old.columns + good.columns))
-        for c in cols:
-            if c not in good.columns:
-                good = good.withColumn(c, F.lit(None).cast(old.schema[c].dataType))
-            if c not in old.columns:
-                old = old.withColumn(c, F.lit(None).cast(good.schema[c].dataType))
-        latest_new = good.dropDuplicates([key])
-        n = latest_new.alias("n")
-        o = old.alias("o")
-        merged = o.join(n, on=key, how="full_outer").select(
-            key, *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in cols if c != key]
-        )
-    else:
-        merged = good.dropDuplicates([key])
-    merged.write.mode("errorifexists").parquet(out)
-    return out
+    batch.where(F.col(key).isNull()).write.mode("errorifexists").parquet(os.path.join(registry.rstrip("/") + "_rejected", version))
+    return upsert_keyed(spark, batch.where(F.col(key).isNotNull()), key, registry, version)
 
 
 # Characters parquet does not allow in column names; they are written as %XX.

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridtrail.plans import documents, grids, history, quality, records, tables, usage
+from gridtrail.sources.keyed import read_keyed
 from gridtrail.sources.versions import read_latest, write_version
 
 
@@ -24,13 +25,15 @@ def test_incremental_copies_take_only_newer_rows(spark, medium, tmp_path):
 
 def test_registry_versions_upsert_without_deleting(spark, medium, tmp_path):
     reg = str(tmp_path / "codes")
-    v1 = tables.upsert_code_registry(spark, medium, reg, "v0001")
-    v2 = tables.upsert_code_registry(spark, medium, reg, "v0002")
-    a, b = spark.read.parquet(v1), spark.read.parquet(v2)
-    assert a.count() == b.count() == a.select("reg_key").distinct().count()
+    tables.upsert_code_registry(spark, medium, reg, "v0001", "2026-02-10 15:00:00")
+    early = {r.reg_key for r in read_keyed(spark, reg).collect()}
+    tables.upsert_code_registry(spark, medium, reg, "v0002")
+    late = {r.reg_key for r in tables.code_registry_upsert(spark, medium).collect()}
+    rows = read_keyed(spark, reg).select("reg_key").collect()
+    assert len(rows) == len(early | late) and {r.reg_key for r in rows} == early | late
     master = str(tmp_path / "master")
-    out = tables.upsert_master_schedule(spark, medium, master, "v0001")
-    m = spark.read.parquet(out)
+    tables.upsert_master_schedule(spark, medium, master, "v0001")
+    m = read_keyed(spark, master)
     assert m.count() == m.select("upsert_key").distinct().count() > 0
     assert any(c.startswith("field_") for c in m.columns)
 
