@@ -24,7 +24,7 @@ from .near_duplicates import similar_classes
 from .pieces import slices
 from .shared_runs import PLACE, join_stretches, places, shared_windows
 from .shingles import mix, scan_words, shingles, text_bytes
-from .storage import stored
+from .storage import stored, temporary_tables
 
 SHINGLE = 5
 LEAST_WORDS = 8
@@ -84,13 +84,17 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 
 def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, print, keys`` and ``PLACE`` of every paragraph: hash of the words, and band keys."""
+    """``doc_id, print, keys`` and ``PLACE`` of every paragraph: hash of the words, and band keys.
+
+    Paragraphs of under ``LEAST_WORDS`` words aren't compared with similar ones and have no keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 p = Paragraphs(part.column("text"), shingle)
-                keys = _lists(np.arange(len(p.at) + 1) * bands, p.band_keys(bands, rows).ravel())
+                long = p.count >= LEAST_WORDS
+                keys = _lists(np.concatenate([[0], np.cumsum(long)]) * bands, p.band_keys(bands, rows)[long].ravel())
                 ids = part.column("doc_id").take(pa.array(p.words.text[p.at]))
                 columns = [ids, pa.array(p.prints()), keys, *places(part.column("text"), p.words, p.at, p.count)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "keys", *PLACE])
@@ -99,14 +103,21 @@ def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHIN
 
 
 def _bags(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, bag`` for every paragraph, with its print as ``doc_id``."""
+    """``doc_id, bag`` for the paragraphs whose print is in the document's ``prints``, with the print as ``doc_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 p = Paragraphs(part.column("text"), shingle)
-                bags = _lists(np.append(p.first, len(p.owner)), p.shingles.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(p.prints()), bags], ["doc_id", "bag"])
+                prints = p.prints()
+                # Which document of the slice holds a print doesn't matter: equal prints have equal bags.
+                asked, first = np.unique(prints, return_index=True)
+                first = np.sort(first[np.isin(asked, part.column("prints").flatten().to_numpy())])
+                sizes = np.diff(p.first, append=len(p.owner))[first]
+                ends = np.cumsum(sizes)
+                at = np.arange(sizes.sum()) + np.repeat(p.first[first] - ends + sizes, sizes)
+                bags = _lists(np.concatenate([[0], ends]), p.shingles[at].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(prints[first]), bags], ["doc_id", "bag"])
 
     return docs.mapInArrow(run, "doc_id long, bag array<long>").withColumn("bag", F.array_distinct("bag"))
 
@@ -125,17 +136,20 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     every = stored(split_paragraphs(known, bands, rows), "paragraphs")
 
     long = every.where(F.col("words") >= LEAST_WORDS)
-    placed = long.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))
-    shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    placed = stored(placed.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
 
     def bags_of(prints: DataFrame) -> DataFrame:
         wanted = long.join(prints.withColumnRenamed("doc_id", "print"), "print", "left_semi")
-        ids = wanted.groupBy("print").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-        texts = known.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-        return _bags(texts, SHINGLE).join(prints, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    classes = similar_classes(placed, bags_of, similarity).select(F.col("id").alias("print"), "component")
+        # One document of each print gives its bag; a document holds no more prints than paragraphs.
+        ids = wanted.groupBy("print").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("print").alias("prints"))
+        texts = known.join(ids.hint("shuffle_hash"), "doc_id").select("text", "prints")
+        return _bags(texts, SHINGLE).dropDuplicates(["doc_id"])
+
+    with temporary_tables(docs.sparkSession):
+        placed = long.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))
+        shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        placed = stored(placed.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
+        classes = similar_classes(placed, bags_of, similarity).select(F.col("id").alias("print"), "component")
+        classes = stored(classes, "paragraph-classes", keep=True)
     prints = every.groupBy("print").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc_id")
     ).join(classes, "print", "left").withColumn("cluster", F.coalesce("component", "print"))

@@ -22,6 +22,7 @@ CUT = re.compile(r" (?=\S)")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_PIECES = 600_000
 SLICE_BYTES = 2_000_000
+SLICE_ROWS = 50_000
 
 
 def default_tokenizer() -> str:
@@ -141,12 +142,12 @@ class CachedEncoder:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose ``column`` holds about ``most`` bytes, or one longer row."""
+    """``batch`` in runs of up to ``SLICE_ROWS`` rows whose ``column`` holds about ``most`` bytes, or one longer row."""
     import pyarrow.compute as pc
 
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     runs = np.cumsum(sizes, dtype=np.int64) // most
-    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), batch.num_rows]
+    cuts = sorted({0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), *range(0, batch.num_rows, SLICE_ROWS), batch.num_rows})
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)

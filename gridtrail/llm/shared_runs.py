@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .pieces import slices
 from .shingles import BASE, BASE_INVERSE, Words, mix, powers, scan_words, text_bytes
-from .storage import stored
+from .storage import stored, temporary_tables
 
 KEY_WORDS = 8
 #: A stretch of a text: first word, number of words, and in characters the end of the word before,
@@ -108,10 +108,14 @@ def shared_windows(docs: DataFrame, size: int) -> DataFrame:
                 columns = places(part.column("text"), w.words, first, count)
                 yield pa.RecordBatch.from_arrays([ids, runs, *columns], ["doc_id", "run", *PLACE])
 
-    keys = stored(docs.mapInArrow(keys_of, "doc_id long, key long, run long"), "keys")
+    with temporary_tables(docs.sparkSession):
+        every = stored(docs.mapInArrow(keys_of, "doc_id long, key long, run long"), "keys")
+        # Most keys occur in one document only; they go first, so that little is left to compare.
+        spread = every.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+        keys = stored(every.join(spread.select("key"), "key", "left_semi"), "shared-keys", keep=True)
     runs = keys.groupBy("key", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    several = runs.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("differ"), F.min("low").alias("least"), F.max("high").alias("most"))
-    runs = runs.join(several.where("least < most"), "key").select("run", "low", (F.col("low") < F.col("high")).alias("again"), "differ")
+    several = runs.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("differ"))
+    runs = runs.join(several, "key").select("run", "low", (F.col("low") < F.col("high")).alias("again"), "differ")
     pick = lambda rule: F.collect_set(F.when(F.expr(rule), F.col("run")))
     shared = keys.select("doc_id", "run").join(runs, "run").groupBy("doc_id").agg(
         pick("again").alias("whole"), pick("differ AND doc_id = low").alias("mixed")

@@ -122,6 +122,14 @@ def test_signature_estimates_weighted_similarity():
         assert np.mean(hits) == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
 
 
+def test_large_batches_keep_texts_apart():
+    texts = pa.array([f"w{i} a b" for i in range(70_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(70_000)), texts], ["doc_id", "text"])
+    rows = pa.Table.from_batches(near_duplicates._bags(5)(iter([batch])))
+    assert rows["doc_id"].to_pylist() == list(range(70_000))
+    assert set(pa.compute.list_value_length(rows["bag"]).to_pylist()) == {1}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gridtrail.llm.storage import stored
+from gridtrail.llm.storage import stored, temporary_tables
 
 
 def test_stages_keep_columns_and_take_effect(spark, small):
@@ -21,3 +22,16 @@ def test_stages_keep_columns_and_take_effect(spark, small):
             assert done.count() == done.select(bare).distinct().count() == docs.select(bare).distinct().count()
         docs = done
     assert docs.where("size(tokens) = 0 AND length(text) > 0").isEmpty() and docs.count() > 100
+
+
+def test_temporary_tables_are_removed_and_results_stay(spark):
+    with temporary_tables(spark):
+        first = stored(spark.range(5), "first")
+        with temporary_tables(spark):
+            result = stored(first.where("id > 2"), "result", keep=True)
+        assert result.count() == 2 and first.count() == 5
+        last = stored(result, "last", keep=True)
+    assert last.count() == 2
+    for gone in (first, result):
+        with pytest.raises(Exception, match="(?i)not.exist"):
+            gone.collect()
