@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
+from ..session import checkpointed
 from ..sources.files import exists
 from ..sources.snapshots import SHEET_KEY, SNAPSHOT_KEY
 
@@ -61,10 +62,12 @@ class SlipWatch:
         before = change_ops.snapshot_pairs(store.where(F.col("batch") != batch_id)).select(*PAIR)
         after = change_ops.snapshot_pairs(store).select(*PAIR)
         pairs = after.join(before, on=PAIR, how="left_anti").withColumn("change", F.lit("added"))
-        pairs = pairs.unionByName(before.join(after, on=PAIR, how="left_anti").withColumn("change", F.lit("withdrawn")))
+        pairs = checkpointed(pairs.unionByName(before.join(after, on=PAIR, how="left_anti").withColumn("change", F.lit("withdrawn"))))
         # Parted pairs aren't consecutive in the store any more, so each kind is compared among its own snapshots.
         for change in ("added", "withdrawn"):
             of = pairs.where(F.col("change") == change).select(*PAIR)
+            if of.isEmpty():
+                continue
             kept = store if change == "added" else store.where(F.col("batch") != batch_id)
             slips = pair_slips(kept.select(*SNAPSHOT_KEY, "content"), of).withColumn("change", F.lit(change))
             slips.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
