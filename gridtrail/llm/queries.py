@@ -52,7 +52,7 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block every page by rule or host reputation."""
-    return url_reputation.filter_urls(read_table(spark, base, "pages"), URL_RULES, url_reputation.symbol_outcome("html"))
+    return url_reputation.filter_urls(read_table(spark, base, "pages"), URL_RULES, url_reputation.page_outcome("url", "html"))
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

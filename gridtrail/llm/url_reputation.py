@@ -15,7 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import count_symbols, text_or_empty
+from .storage import stored
+from .text import count_symbols, text_or_empty, words
+
+#: Words that addresses of gambling, adult, drug and link-farm sites are made of.
+BAD_ADDRESS_WORDS = [
+    "adult", "ads", "bet", "bets", "betting", "camgirls", "casino", "escort", "escorts", "gambling", "jackpot",
+    "payday", "pills", "poker", "porn", "porno", "sex", "slots", "spam", "viagra", "warez", "xxx",
+]
+#: A suffix under which sites are registered: ``uk``, but also ``co.uk``.
+SUFFIX = r"(?:(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}|[^.]*)\z"
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,22 @@ def symbol_outcome(html: Column | str, limit: float = 0.02) -> Column:
     return F.when(F.length(content) > 0, (count_symbols(content) > limit * F.length(content)).cast("int"))
 
 
+def repetitive(text: Column, least_words: int = 100) -> Column:
+    """Whether a text has far fewer different words than prose of its length, whose number grows with the root of all words."""
+    listed = words(text)
+    return (F.size(listed) >= least_words) & (F.size(F.array_distinct(listed)) < 4 * F.sqrt(F.size(listed)))
+
+
+def page_outcome(url: Column | str, html: Column | str) -> Column:
+    """Outcome of a page: 1 for a host named after a bad trade, dense symbols or repetitive content, else 0.
+
+    Null, that is unknown, for a page without content whose host has no such name.
+    """
+    named = F.arrays_overlap(F.split(url_host(url), "[^a-z]+"), F.lit(BAD_ADDRESS_WORDS))
+    content = F.regexp_replace(text_or_empty(html), "<[^>]*>", " ")
+    return F.when(named, 1).otherwise(F.when(repetitive(content), 1).otherwise(symbol_outcome(html)))
+
+
 def _shrunk(children: DataFrame, parents: DataFrame | None = None, up: str | None = None) -> DataFrame:
     """Posterior ``alpha, beta`` of each row of ``children`` (``bad``, ``n``), with the parent's mean as prior mean.
 
@@ -81,11 +106,14 @@ def _shrunk(children: DataFrame, parents: DataFrame | None = None, up: str | Non
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """``host, pages, bad_pages, bad_rate, bad_rate_low`` from rows ``host, bad`` (1, 0, or null when unknown).
 
-    The registered domain is the last two labels of the host, the suffix the last one.
+    The registered domain is the suffix (``com``, ``co.uk``) with the label before it.
     ``bad_rate_low`` is the posterior mean less ``z`` posterior standard deviations.
     """
     hosts = outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    domain = F.regexp_extract("host", rf"(?:^|\.)([^.]*\.{SUFFIX})", 1)
+    hosts = hosts.withColumn("domain", F.when(domain != "", domain).otherwise(F.col("host")))
+    # Every level below reads the counts several times, so the pages are counted once.
+    hosts = stored(hosts.withColumn("suffix", F.regexp_extract("host", rf"(?:^|\.)({SUFFIX})", 1)), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     by_suffix = _shrunk(suffixes)

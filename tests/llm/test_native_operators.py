@@ -96,6 +96,21 @@ def test_reputation_shrinks_small_hosts(spark):
     assert got["new.bad.net"].pages == 0
 
 
+def test_bad_hosts_are_blocked_by_their_pages(spark):
+    """Made-up sites: one of noise, one named after its trade, good ones, and a good one with one bad page."""
+    rng = random.Random(4)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(120))
+    rows = [("http://www.noise.co.uk/a", "<p>| # | $ |</p>" * 9)] * 30 + [("https://m.casino-win.com/b", prose())] * 30
+    rows += [("http://echo.net/", "buy this now " * 50)] * 30
+    good = [f"http://h{i}.{site}/" for i in range(9) for site in ("good.org", "other.co.uk", "essex.com")]
+    rows += [(url, prose()) for url in good for _ in range(20)] + [(good[0], "# # #"), ("http://new.com/", None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = url_reputation.filter_urls(pages, [], url_reputation.page_outcome("url", "html"))
+    blocked = {r.host for r in got.where("verdict = 'block'").select("host").distinct().collect()}
+    assert blocked == {"www.noise.co.uk", "m.casino-win.com", "echo.net"}
+    assert got.count() == len(rows)
+
+
 def base_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
