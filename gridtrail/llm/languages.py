@@ -21,7 +21,6 @@ from .pieces import slices
 from .shingles import BASE, BASE_INVERSE, LETTERS, mix, powers, text_bytes
 
 FEATURES = 1 << 16
-LONGEST_TRAINING_TEXT = 16_384
 LETTER = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
 
@@ -159,18 +158,21 @@ class LanguageField:
                 w += rate * slope / np.sqrt(h)
 
 
-def train(docs: DataFrame, per_language: int = 80, seed: int = 3) -> LanguageField:
+def train(docs: DataFrame, per_language: int = 80, excerpt: int = 16_384, seed: int = 3) -> LanguageField:
     """A field learned from ``text, lang`` of at most ``per_language`` documents of each language.
 
-    They are drawn by a hash of the text among those of at most 16,384 bytes.  Their words are
-    spliced into chains that change language every few words, as code-switched text does.
+    They are drawn by a hash of the text.  Of a longer text, ``excerpt`` characters from a place set
+    by that hash are learned, so the training rows are bounded however long texts are.  Their words
+    are spliced into chains that change language every few words, as code-switched text does.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, LONGEST_TRAINING_TEXT))
+    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     keyed = usable.select("lang", F.xxhash64(F.lit(seed), "text").alias("draw")).distinct()
     drawn = keyed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     drawn = F.broadcast(drawn.where(F.col("rank") <= per_language).select("lang", "draw"))
     texts = usable.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
-    rows = texts.join(drawn, ["lang", "draw"]).dropDuplicates(["lang", "draw"]).orderBy("lang", "draw").toArrow()
+    begin = F.pmod("draw", F.greatest(F.char_length("text") - excerpt, F.lit(0)) + 1) + 1
+    learned = texts.join(drawn, ["lang", "draw"]).withColumn("text", F.substring("text", begin.cast("int"), F.lit(excerpt)))
+    rows = learned.dropDuplicates(["lang", "draw"]).orderBy("lang", "draw").toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
     field = LanguageField(languages)
     words = scan_letters(rows.column("text").combine_chunks()) if languages else None

@@ -49,6 +49,15 @@ def test_languages_label_switches_and_odd_texts(spark, medium):
     assert none.where("lang_pred <> 'und'").isEmpty()
 
 
+def test_language_with_long_texts_only_is_learned(spark):
+    rng = np.random.default_rng(7)
+    text = lambda letters, n: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(n))
+    rows = [("short", text("abcdef", 50)) for _ in range(20)] + [("long", text("uvwxyz", 20_000)) for _ in range(3)]
+    field = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    probe = spark.createDataFrame([(0, text("abcdef", 30)), (1, text("uvwxyz", 30))], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in languages.label_languages(probe, field).collect()} == {0: "short", 1: "long"}
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     large = f"{data_dir}/sf0.1"
     got = queries.document_toxicity(spark, large).join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").where("held_out")
