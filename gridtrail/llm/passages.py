@@ -30,14 +30,16 @@ SHINGLE = 5
 LEAST_WORDS = 8
 
 
-def tune_bands(similarity: float, recall: float = 0.9999, most_rows: int = 8) -> tuple[int, int]:
-    """``(bands, rows)`` with the fewest bands that let pairs at ``similarity`` meet with probability ``recall``.
+def tune_bands(similarity: float, recall: float = 0.9999, most_bands: int = 10) -> tuple[int, int]:
+    """``(bands, rows)``: the most rows (at least one) for which ``most_bands`` let pairs at ``similarity`` meet with probability ``recall``.
 
-    Among equals the most selective, that is, the most rows.  Candidates are verified, so
-    selectivity only saves work, while every band is a row to shuffle for each paragraph.
+    Every further row makes unlike paragraphs meet far more seldom, and there are many more of those
+    than of similar ones.  Every band is a row to shuffle for each paragraph, which bounds their number.
     """
     need = lambda rows: int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
-    rows = min(range(1, most_rows + 1), key=lambda r: (need(r), -r))
+    rows = 1
+    while need(rows + 1) <= most_bands:
+        rows += 1
     return need(rows), rows
 
 
@@ -83,8 +85,22 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, print, keys`` and ``PLACE`` of every paragraph: hash of the words, and band keys.
+def split_paragraphs(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id, print`` and ``PLACE`` of every paragraph; ``print`` is a hash of its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                p = Paragraphs(part.column("text"), shingle)
+                ids = part.column("doc_id").take(pa.array(p.words.text[p.at]))
+                columns = [ids, pa.array(p.prints()), *places(part.column("text"), p.words, p.at, p.count)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", *PLACE])
+
+    return docs.mapInArrow(run, "doc_id long, print long, " + ", ".join(f"{name} int" for name in PLACE))
+
+
+def banded_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE) -> DataFrame:
+    """``key, doc_id, size`` for each band of every paragraph, with its print as ``doc_id`` and its words as ``size``.
 
     Paragraphs of under ``LEAST_WORDS`` words aren't compared with similar ones and have no keys.
     """
@@ -93,13 +109,13 @@ def split_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHIN
         for batch in batches:
             for part in slices(batch, "text"):
                 p = Paragraphs(part.column("text"), shingle)
-                long = p.count >= LEAST_WORDS
-                keys = _lists(np.concatenate([[0], np.cumsum(long)]) * bands, p.band_keys(bands, rows)[long].ravel())
-                ids = part.column("doc_id").take(pa.array(p.words.text[p.at]))
-                columns = [ids, pa.array(p.prints()), keys, *places(part.column("text"), p.words, p.at, p.count)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "keys", *PLACE])
+                prints, first = np.unique(p.prints(), return_index=True)
+                long = p.count[first] >= LEAST_WORDS
+                prints, first = prints[long], first[long]
+                columns = [p.band_keys(bands, rows)[first].ravel(), np.repeat(prints, bands), np.repeat(p.count[first], bands)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "size"])
 
-    return docs.mapInArrow(run, "doc_id long, print long, keys array<long>, " + ", ".join(f"{name} int" for name in PLACE))
+    return docs.select("text").mapInArrow(run, "key long, doc_id long, size long")
 
 
 def _bags(docs: DataFrame, shingle: int) -> DataFrame:
@@ -133,7 +149,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     """
     bands, rows = tune_bands(similarity)
     known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = stored(split_paragraphs(known, bands, rows), "paragraphs")
+    every = stored(split_paragraphs(known), "paragraphs")
 
     long = every.where(F.col("words") >= LEAST_WORDS)
 
@@ -145,7 +161,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
         return _bags(texts, SHINGLE).dropDuplicates(["doc_id"])
 
     with temporary_tables(docs.sparkSession):
-        placed = long.select(F.explode("keys").alias("key"), F.col("print").alias("doc_id"), F.col("words").alias("size"))
+        placed = banded_paragraphs(known, bands, rows)
         shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
         placed = stored(placed.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
         classes = similar_classes(placed, bags_of, similarity).select(F.col("id").alias("print"), "component")
