@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridtrail.plans import history
 from gridtrail.sources import snapshots as snap
 from gridtrail.sources.snapshots import SNAPSHOT_KEY, distinct_snapshots
 
@@ -68,3 +69,9 @@ def test_distinct_snapshots_on_odd_tables(spark, odd):
     keys = values.select(*SNAPSHOT_KEY).distinct().count()
     assert got.count() == keys
     assert got.groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1).count() == 0
+
+
+def test_cell_view_reads_few_snapshots_at_once(spark, small):
+    own = spark.newSession()
+    history.schedule_cells(own, small)
+    assert int(own.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 128
