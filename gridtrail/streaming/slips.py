@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
-from ..session import checkpointed
+from ..session import checkpointed, expect_long_rows
 from ..sources.files import exists
 from ..sources.snapshots import SHEET_KEY, SNAPSHOT_KEY
 
@@ -49,6 +49,7 @@ class SlipWatch:
     """State folders of one watch: ``store`` (snapshots) and ``slips`` (results)."""
 
     def __init__(self, spark: SparkSession, root: str):
+        expect_long_rows(spark)
         self.spark = spark
         self.store = os.path.join(root, "store")
         self.slips = os.path.join(root, "slips")
@@ -56,13 +57,15 @@ class SlipWatch:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SNAPSHOT_KEY, "content")
-        rows.write.mode("append").parquet(os.path.join(self.store, f"batch={batch_id}"))
+        rows.write.mode("append").option("compression", "zstd").parquet(os.path.join(self.store, f"batch={batch_id}"))
         touched = rows.select(*SHEET_KEY).distinct()
-        store = self.spark.read.parquet(self.store).join(touched, on=SHEET_KEY, how="left_semi")
-        before = change_ops.snapshot_pairs(store.where(F.col("batch") != batch_id)).select(*PAIR)
-        after = change_ops.snapshot_pairs(store).select(*PAIR)
+        store = self.spark.read.parquet(self.store)
+        keys = store.select(*SNAPSHOT_KEY, "batch").join(touched, on=SHEET_KEY, how="left_semi")
+        before = change_ops.snapshot_pairs(keys.where(F.col("batch") != batch_id)).select(*PAIR)
+        after = change_ops.snapshot_pairs(keys).select(*PAIR)
         pairs = after.join(before, on=PAIR, how="left_anti").withColumn("change", F.lit("added"))
         pairs = checkpointed(pairs.unionByName(before.join(after, on=PAIR, how="left_anti").withColumn("change", F.lit("withdrawn"))))
+        # The pairs pick their snapshots from the store where it lies; only keys were joined so far.
         # Parted pairs aren't consecutive in the store any more, so each kind is compared among its own snapshots.
         for change in ("added", "withdrawn"):
             of = pairs.where(F.col("change") == change).select(*PAIR)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridtrail.plans import history
+from gridtrail.streaming import slips
 from gridtrail.streaming.slips import SlipWatch, snapshot_stream
 
 
@@ -41,3 +42,21 @@ def test_replayed_batch_changes_nothing(spark, small, tmp_path):
     watch.process(values, 0)
     assert sorted(map(tuple, watch.result().collect())) == first
     assert len(first) == history.date_slips(spark, small).count()
+
+
+def test_stored_contents_are_not_shuffled_to_pick_sheets(spark, small, tmp_path, monkeypatch):
+    values = spark.read.parquet(os.path.join(small, "schedule_values.parquet"))
+    compared, compare = [], slips.pair_slips
+
+    def seen(history, pairs):
+        compared.append(history._jdf.queryExecution().executedPlan().toString())
+        return compare(history, pairs)
+
+    monkeypatch.setattr(slips, "pair_slips", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        SlipWatch(spark, str(tmp_path / "watch")).process(values, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert compared and not any("Exchange" in plan for plan in compared)
