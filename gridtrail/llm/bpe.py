@@ -23,6 +23,10 @@ from .pieces import WORD_PATTERN, CachedEncoder, default_tokenizer, read_vocabul
 from .shingles import BASE, BASE_INVERSE, powers
 
 NEVER = np.iinfo(np.int64).max
+#: Text encoded at once.  The numbers and strings made of it take many times its size.
+ENCODED_AT_ONCE = 500_000
+
+
 class SortedTable:
     """Integer keys to values; -1 (or ``default``) where a key is absent."""
 
@@ -245,7 +249,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached = CachedEncoder(encoder(path).encode_pieces)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, ENCODED_AT_ONCE):
                 ids, counts = cached.encode([t or "" for t in part.column(text).to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from gridtrail.llm import bpe, pieces, token_files
@@ -81,3 +84,12 @@ def test_sequences_are_views_into_the_file(spark, docs, tmp_path):
 
 def test_no_documents_give_no_files(spark, docs, tmp_path):
     assert token_files.read_documents(spark, token_files.write_token_files(docs.limit(0), str(tmp_path))).count() == 0
+
+
+def test_long_batches_are_encoded_in_small_runs():
+    docs = SimpleNamespace(schema=T.StructType([T.StructField("text", T.StringType())]), mapInArrow=lambda run, schema: run)
+    docs.drop = lambda name: docs
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 10_000] * 40})
+    parts = list(bpe.encode(docs)([batch]))
+    assert sum(part.num_rows for part in parts) == 40
+    assert max(part.column("text").nbytes for part in parts) <= 600_000
