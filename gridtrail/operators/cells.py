@@ -1,10 +1,8 @@
 """Row and cell views of the snapshot history.
 
-Values and colours of one run are joined at snapshot grain: both sides are
-deduplicated on the snapshot key and joined on the same key, so the join
-reuses the deduplication's hash partitioning and no cell-level shuffle is
-needed.  Inside a snapshot pair, rows are matched by ``_row_number`` through
-a map and keys by map lookup.
+Values and colours of one run are joined at snapshot grain, as stored text, so
+no cell-level shuffle is needed.  Inside a snapshot pair, rows are matched by
+``_row_number`` and keys by map lookup.
 """
 
 from __future__ import annotations
@@ -61,14 +59,23 @@ def sheet_rows(history: DataFrame, distinct: bool = True) -> DataFrame:
 def schedule_cells(values: DataFrame, colors: DataFrame, exclude=("comments",)) -> DataFrame:
     """Each stored value with its stored colour (inner match on row and key).
 
-    Values and colours are unnested to rows and joined on (snapshot,
-    row_no); both sides are hash-partitioned on that key by their
-    de-duplication, so the join adds no shuffle.  Cells are exploded from
-    the value row and look their colour up in the matching colour row.
+    Values and colours of one snapshot meet as stored text, which is several
+    times smaller than its parsed rows.  They are parsed after the join, one
+    snapshot at a time, and rows are matched by their number in place.
     """
-    v = sheet_rows(values)
-    c = sheet_rows(colors).withColumnRenamed("vals", "crow")
-    rows = v.join(c, on=[*SNAPSHOT_KEY, "row_no"])
+    both = distinct_snapshots(values).select(*SNAPSHOT_KEY, "content").join(
+        distinct_snapshots(colors).select(*SNAPSHOT_KEY, F.col("content").alias("colors")), on=SNAPSHOT_KEY
+    )
+    parsed = both.select(*SNAPSHOT_KEY, *[F.from_json(text, CONTENT_SCHEMA).alias(side) for text, side in (("content", "v"), ("colors", "c"))])
+    numbered = parsed.select("*", F.transform("v", _row_no).alias("v_no"), F.transform("c", _row_no).alias("c_no"))
+
+    def colored(row: Column, i: Column) -> Column:
+        no = F.get("v_no", i)
+        # Of rows that repeat a number the first one counts.
+        color_row = F.when(F.array_position("v_no", no) == i + 1, F.get("c", (F.array_position("c_no", no) - 1).cast("int")))
+        return F.struct(no.alias("row_no"), _without_row_number(row).alias("vals"), color_row.alias("crow"))
+
+    rows = numbered.select(*SNAPSHOT_KEY, F.inline(F.transform("v", colored))).where("crow IS NOT NULL")
     cells = rows.select(
         *SNAPSHOT_KEY, "row_no", F.col("vals")["po_item"].alias("po_item"), "crow",
         F.explode("vals").alias("key", "value"),

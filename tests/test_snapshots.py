@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridtrail.operators.cells import schedule_cells
 from gridtrail.plans import history
 from gridtrail.sources import snapshots as snap
 from gridtrail.sources.snapshots import SNAPSHOT_KEY, distinct_snapshots
@@ -75,3 +76,19 @@ def test_cell_view_reads_few_snapshots_at_once(spark, small):
     own = spark.newSession()
     history.schedule_cells(own, small)
     assert int(own.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 128
+
+
+def test_cells_meet_their_colors_as_stored_text(spark):
+    at = dt.datetime(2024, 5, 6, 8, 0)
+    values = """[{"_row_number": 2, "po_item": "7", "a": "x", "comments": "c"}, {"_row_number": 3, "a": "y"},
+                 {"_row_number": 3, "a": "again"}, {"a": "no number"}]"""
+    colors = """[{"_row_number": 3, "a": "red", "b": "blue"}, {"_row_number": 2, "a": "green", "comments": "red"},
+                 {"_row_number": 9, "a": "red"}]"""
+    stored = [(at, "M1", "S1", values)] * 2 + [(at, "M1", "S2", values), (at, "M2", "S1", None), (None, "M1", "S1", values)]
+    shades = [(at, "M1", "S1", colors)] * 3 + [(at, "M2", "S1", colors), (None, "M1", "S1", colors)]
+    cells = schedule_cells(spark.createDataFrame(stored, SCHEMA), spark.createDataFrame(shades, SCHEMA))
+    assert sorted(tuple(r)[1:] for r in cells.collect()) == [
+        ("M1", "S1", 2, "7", "a", "x", "green"), ("M1", "S1", 3, None, "a", "y", "red"),
+    ]
+    above, _, below = cells._jdf.queryExecution().optimizedPlan().toString().partition("Join Inner")
+    assert "from_json" in above and below and "from_json" not in below
