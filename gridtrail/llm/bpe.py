@@ -250,7 +250,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", in
         cached = CachedEncoder(encoder(path).encode_pieces)
         for batch in batches:
             for part in slices(batch, text, ENCODED_AT_ONCE):
-                ids, counts = cached.encode([t or "" for t in part.column(text).to_pylist()])
+                ids, counts = cached.encode(part.column(text))
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, into])

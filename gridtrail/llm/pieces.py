@@ -10,14 +10,17 @@ from __future__ import annotations
 import itertools
 import json
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-CUT = re.compile(r" (?=\S)")
+from .shingles import text_bytes
+
+#: By first byte, the UTF-8 forms of white space beyond ASCII; all that begin with 0xC2 count as such.
+WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()) for c in range(0x800, 0x3001) if chr(c).isspace()])
+ASCII_SPACES = np.array([chr(c).isspace() for c in range(256)]) & (np.arange(256) < 0x80)
 #: How the vocabulary's tokenizer splits text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_PIECES = 600_000
@@ -84,6 +87,27 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all ``texts`` one after another, and the number of each text's pieces."""
+    data, offsets = text_bytes(texts)
+    after = np.flatnonzero(data[:-1] == 0x20) + 1
+    following = data[after]
+    spaces = ASCII_SPACES[following] | (following == 0xC2)
+    wide = np.flatnonzero((following >= 0xE1) & (following <= 0xE3))
+    bytes_of = [data[np.minimum(after[wide] + i, len(data) - 1)].astype(np.int64) for i in range(3)]
+    spaces[wide] = np.isin((bytes_of[0] << 16) + (bytes_of[1] << 8) + bytes_of[2], WIDE_SPACES)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[after[~spaces] - 1] = True
+    # A space that ends a text has the next text after it, not a word.
+    begins[offsets[1:][np.diff(offsets) > 1] - 1] = False
+    begins[offsets] = True
+    begins[-1] = False
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts, len(data)).astype(np.int64)
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data))
+    return pieces, np.diff(np.searchsorted(starts, offsets))
+
+
 class CachedEncoder:
     """Encodes texts through ``encode_pieces``, which maps distinct pieces to their token ids."""
 
@@ -96,49 +120,40 @@ class CachedEncoder:
         self.flat, self.used = np.empty(1 << 16, np.int32), 0
         self.starts, self.lengths = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
 
-    def _add(self, keys: list) -> None:
-        """``keys``: pieces that follow a space as strings, those that start a text as 1-tuples."""
-        encoded = self.encode_pieces([" " + k if isinstance(k, str) else k[0] for k in keys])
+    def _add(self, pieces: list[str]) -> None:
+        encoded = self.encode_pieces(pieces)
         first = len(self.codes)
-        lengths = np.empty(len(keys), np.int64)
-        ids: list[int] = []
-        for i, tokens in enumerate(encoded):
-            lengths[i] = len(tokens)
-            ids.extend(tokens)
-        while self.used + len(ids) > len(self.flat):
+        lengths = np.fromiter(map(len, encoded), np.int64, len(pieces))
+        total = int(lengths.sum())
+        while self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while first + len(keys) > len(self.starts):
+        while first + len(pieces) > len(self.starts):
             self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
             self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
-        self.flat[self.used : self.used + len(ids)] = ids
-        self.starts[first : first + len(keys)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[first : first + len(keys)] = lengths
-        self.used += len(ids)
-        self.codes.update(zip(keys, range(first, first + len(keys))))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all ``texts`` one after another, and the number of each text's tokens."""
-        keys: list = []
-        counts = np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            cut = CUT.split(text)
-            cut[0] = (cut[0],)
-            keys += cut
-            counts[i] = len(cut)
+        self.flat[self.used : self.used + total] = np.fromiter(itertools.chain.from_iterable(encoded), np.int32, total)
+        self.starts[first : first + len(pieces)] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[first : first + len(pieces)] = lengths
+        self.used += total
+        self.codes.update(zip(pieces, range(first, first + len(pieces))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all ``texts`` one after another, and the number of each text's tokens; a null text has none."""
         if len(self.codes) > self.max_pieces:
             self._clear()
+        pieces, counts = cut_pieces(texts)
+        distinct = pieces.dictionary_encode()
+        keys = distinct.dictionary.to_pylist()
         found = np.fromiter(map(self.codes.get, keys, itertools.repeat(-1)), np.int64, len(keys))
         missing = np.flatnonzero(found < 0)
         if len(missing):
-            wanted = [keys[i] for i in missing.tolist()]
-            self._add(list(dict.fromkeys(wanted)))
-            found[missing] = np.fromiter(map(self.codes.__getitem__, wanted), np.int64, len(wanted))
+            found[missing] = len(self.codes) + np.arange(len(missing))
+            self._add([keys[i] for i in missing.tolist()])
+        found = found[distinct.indices.to_numpy()]
         lengths = self.lengths[found]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.flat[np.repeat(self.starts[found] - (ends - lengths), lengths) + np.arange(total)]
-        last = np.cumsum(counts) - 1
-        return ids, np.diff(ends[last], prepend=0)
+        return ids, np.diff(np.concatenate([[0], ends])[np.cumsum(counts)], prepend=0)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

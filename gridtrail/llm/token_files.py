@@ -133,7 +133,7 @@ def write_token_files(
             nonlocal written
             for batch in batches:
                 for part in slices(batch, "text"):
-                    ids, counts = cached.encode([t or "" for t in part.column("text").to_pylist()])
+                    ids, counts = cached.encode(part.column("text"))
                     written += len(ids) + len(counts)
                     yield np.insert(ids, np.cumsum(counts), end_id), counts + 1, part.column("doc_id").to_pylist()
 

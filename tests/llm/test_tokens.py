@@ -53,6 +53,15 @@ def test_whole_texts_equal_the_library(texts, library):
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_are_cut_before_words_only(texts):
+    cut, counts = pieces.cut_pieces(pa.array(["not this", *texts])[1:])
+    found, at = cut.to_pylist(), np.concatenate([[0], np.cumsum(counts)])
+    for text, a, b in zip(texts, at[:-1], at[1:], strict=True):
+        assert "".join(found[a:b]) == (text or "")
+        assert all(p[0] == " " and not p[1].isspace() for p in found[a + 1 : b])
+    assert pieces.cut_pieces(pa.array(["it is “so”  x ", " y"]))[0].to_pylist() == ["it", " is", " “so” ", " x ", " y"]
+
+
 def test_empty_table(docs):
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
 
