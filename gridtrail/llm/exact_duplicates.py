@@ -63,7 +63,8 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chains: dict[int, list[tuple[bytes, str]]] = {}
     for batch in batches:
         digests = []
-        bodies = batch.column("body").cast(pa.binary()).to_pylist()
+        bodies = batch.column("body") if "body" in batch.schema.names else batch.column("row").field("text")
+        bodies = bodies.cast(pa.binary()).to_pylist()
         for key, body in zip(batch.column("key").to_pylist(), bodies):
             body = (body or b"").translate(None, SPACE_BYTES)
             chain = chains.setdefault(key, [])
@@ -82,15 +83,17 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def build_index(docs: DataFrame, keep: list[str], key: Column | None = None, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The stored index: ``row`` (the columns ``keep``), ``doc_id``, ``points`` (the text's length), ``text_sha256``, ``serial``."""
+    # Texts are most of the data, so each is shuffled once: in the row if that has it.
+    extra, body = ([], F.col("row.text")) if "text" in keep else ([F.col("text").alias("body")], F.col("body"))
     keyed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
         "doc_id",
         F.length(text_or_empty("text")).cast("long").alias("points"),
-        F.col("text").alias("body"),
+        *extra,
         (text_key("text") if key is None else key).alias("key"),
     )
     slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
-    held = keyed.groupBy(slot.alias("slot")).agg(F.sum(F.coalesce(F.octet_length("body"), F.lit(0)) + 16).alias("bytes"))
+    held = keyed.groupBy(slot.alias("slot")).agg(F.sum(F.coalesce(F.octet_length(body), F.lit(0)) + 16).alias("bytes"))
     slot_bytes = np.zeros(1 << MAX_DEPTH, np.int64)
     for row in held.collect():  # at most 2**MAX_DEPTH rows of two numbers
         slot_bytes[row["slot"]] = row["bytes"]
@@ -106,7 +109,7 @@ def build_index(docs: DataFrame, keep: list[str], key: Column | None = None, buc
     routed = routed.withColumn("owner", F.col("owner") + page).repartitionById(owner, "owner")
     fields = [T.StructField("text_sha256", T.StringType()), T.StructField("serial", T.LongType())]
     schema = T.StructType([*keyed.select("row", "doc_id", "points").schema.fields, *fields])
-    return stored(routed.select("row", "doc_id", "points", "body", "key").mapInArrow(_own, schema), "exact-index")
+    return stored(routed.select(*keyed.columns).mapInArrow(_own, schema), "exact-index")
 
 
 def _groups(index: DataFrame) -> DataFrame:

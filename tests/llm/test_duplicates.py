@@ -224,3 +224,11 @@ def test_candidates_across_classes_miss_no_similar_pair(spark):
     similar = {(a, b) for a in bags for b in bags if a < b and len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
     assert similar and similar <= listed
     assert len(listed) < 2 * len(similar)
+
+
+def test_rows_with_their_text_carry_it_once(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "stored", lambda df, name: df)
+    docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, None)], "doc_id long, text string")
+    index = exact_duplicates.build_index(docs, docs.columns)
+    assert len({r.text_sha256 for r in index.collect()}) == 2
+    assert "body" not in index._jdf.queryExecution().analyzed().toString()
