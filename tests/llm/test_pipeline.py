@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +37,14 @@ def test_temporary_tables_are_removed_and_results_stay(spark):
     for gone in (first, result):
         with pytest.raises(Exception, match="(?i)not.exist"):
             gone.collect()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f)
+    before = files()
+    table = stored(spark.range(1000).repartition(3).groupBy("id").count(), "counts")
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before and table.count() == 1000
