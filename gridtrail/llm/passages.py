@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from .near_duplicates import similar_classes
 from .pieces import slices
+from .shared_keys import shared_keys
 from .shared_runs import PLACE, join_stretches, places, shared_windows
-from .shingles import mix, scan_words, shingles, text_bytes
+from .shingles import BASE, mix, powers, scan_words, shingles, text_bytes
 from .storage import stored, temporary_tables
 
 SHINGLE = 5
@@ -74,10 +75,9 @@ class Paragraphs:
 
     def band_keys(self, bands: int, rows: int) -> np.ndarray:
         keys = np.zeros((len(self.first), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
-        for band in range(bands if len(self.first) else 0):
-            for row in range(rows):
-                salted = mix(self.shingles ^ np.uint64((band * rows + row + 1) * 0x9E3779B97F4A7C15 % 2**64))
-                keys[:, band] = mix(keys[:, band] ^ np.minimum.reduceat(salted, self.first))
+        # Shingles are scrambled already; multiplied by an odd number, they come in another order.
+        for i, factor in enumerate(powers(BASE, bands * rows) if len(self.first) else []):
+            keys[:, i // rows] = mix(keys[:, i // rows] ^ np.minimum.reduceat(self.shingles * factor, self.first))
         return keys.view(np.int64)
 
 
@@ -100,22 +100,19 @@ def split_paragraphs(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def banded_paragraphs(docs: DataFrame, bands: int, rows: int, shingle: int = SHINGLE) -> DataFrame:
-    """``key, doc_id, size`` for each band of every paragraph, with its print as ``doc_id`` and its words as ``size``.
+    """``key, doc_id, size`` for each band that different paragraphs share, with the print as ``doc_id`` and the words as ``size``.
 
     Paragraphs of under ``LEAST_WORDS`` words aren't compared with similar ones and have no keys.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                p = Paragraphs(part.column("text"), shingle)
-                prints, first = np.unique(p.prints(), return_index=True)
-                long = p.count[first] >= LEAST_WORDS
-                prints, first = prints[long], first[long]
-                columns = [p.band_keys(bands, rows)[first].ravel(), np.repeat(prints, bands), np.repeat(p.count[first], bands)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "size"])
+    def scan(part: pa.RecordBatch) -> list[np.ndarray]:
+        p = Paragraphs(part.column("text"), shingle)
+        prints, first = np.unique(p.prints(), return_index=True)
+        long = p.count[first] >= LEAST_WORDS
+        prints, first = prints[long], first[long]
+        return [p.band_keys(bands, rows)[first].ravel(), np.repeat(prints, bands), np.repeat(p.count[first], bands)]
 
-    return docs.select("text").mapInArrow(run, "key long, doc_id long, size long")
+    return shared_keys(docs.select("text"), scan, ["key", "doc_id", "size"]).distinct()
 
 
 def _bags(docs: DataFrame, shingle: int) -> DataFrame:
@@ -161,9 +158,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
         return _bags(texts, SHINGLE).dropDuplicates(["doc_id"])
 
     with temporary_tables(docs.sparkSession):
-        placed = banded_paragraphs(known, bands, rows)
-        shared = placed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-        placed = stored(placed.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
+        placed = stored(banded_paragraphs(known, bands, rows), "buckets")
         classes = similar_classes(placed, bags_of, similarity).select(F.col("id").alias("print"), "component")
         classes = stored(classes, "paragraph-classes", keep=True)
     prints = every.groupBy("print").agg(

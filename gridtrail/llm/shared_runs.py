@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import slices
+from .shared_keys import shared_keys
 from .shingles import BASE, BASE_INVERSE, Words, mix, powers, scan_words, text_bytes
-from .storage import stored, temporary_tables
+from .storage import stored
 
 KEY_WORDS = 8
 #: A stretch of a text: first word, number of words, and in characters the end of the word before,
@@ -86,13 +87,10 @@ def shared_windows(docs: DataFrame, size: int) -> DataFrame:
     own document that overlap it.
     """
 
-    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                w = scan_windows(part.column("text"), size)
-                ids = part.column("doc_id").take(pa.array(w.words.text[w.begin]))
-                runs = run_hashes(w.words.hash, w.begin, w.count).view(np.int64)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(w.key[w.window]), pa.array(runs)], ["doc_id", "key", "run"])
+    def keys_of(part: pa.RecordBatch) -> list[np.ndarray]:
+        w = scan_windows(part.column("text"), size)
+        ids = part.column("doc_id").to_numpy()[w.words.text[w.begin]]
+        return [w.key[w.window], ids, run_hashes(w.words.hash, w.begin, w.count).view(np.int64)]
 
     def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +106,7 @@ def shared_windows(docs: DataFrame, size: int) -> DataFrame:
                 columns = places(part.column("text"), w.words, first, count)
                 yield pa.RecordBatch.from_arrays([ids, runs, *columns], ["doc_id", "run", *PLACE])
 
-    with temporary_tables(docs.sparkSession):
-        every = stored(docs.mapInArrow(keys_of, "doc_id long, key long, run long"), "keys")
-        # Most keys occur in one document only; they go first, so that little is left to compare.
-        spread = every.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-        keys = stored(every.join(spread.select("key"), "key", "left_semi"), "shared-keys", keep=True)
+    keys = stored(shared_keys(docs, keys_of, ["key", "doc_id", "run"]), "shared-keys")
     runs = keys.groupBy("key", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     several = runs.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("differ"))
     runs = runs.join(several, "key").select("run", "low", (F.col("low") < F.col("high")).alias("again"), "differ")

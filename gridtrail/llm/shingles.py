@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+KEPT_POWERS = 1 << 21
 LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -20,11 +22,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
+def _count_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
-    return np.multiply.accumulate(out)
+    out = np.multiply.accumulate(out)
+    out.setflags(write=False)
+    return out
+
+
+@cache
+def _first_powers(base: int) -> np.ndarray:
+    """Enough for the usual slice of texts; one per Python worker."""
+    return _count_powers(base, KEPT_POWERS)
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64, read-only."""
+    return _first_powers(int(base))[:n] if n <= KEPT_POWERS else _count_powers(int(base), n)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtrail.llm import exact_duplicates, near_duplicates, passages
 from gridtrail.llm.components import connected_components
+from gridtrail.llm.shared_keys import shared_keys
 
 ROWS = "doc_id long, text string, keep_id string, row string"
 
@@ -232,3 +233,29 @@ def test_rows_with_their_text_carry_it_once(spark, monkeypatch):
     index = exact_duplicates.build_index(docs, docs.columns)
     assert len({r.text_sha256 for r in index.collect()}) == 2
     assert "body" not in index._jdf.queryExecution().analyzed().toString()
+
+
+def test_shared_keys_are_found_across_slices_and_batches(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([7, 4096 + 7, 2 * 4096 + 7, rng.randint(-(10**6), 10**6)]), rng.randint(0, 300), i % 3) for i in range(3000)]
+    # The key 5 has one id only, however often it occurs.
+    rows += [(5, 1, i % 3) for i in range(50)]
+    docs = spark.createDataFrame([(" ".join(map(str, row)),) for row in rows], "text string").repartition(7)
+
+    def scan(part):
+        numbers = np.array([text.split() for text in part.column("text").to_pylist()], np.int64).reshape(-1, 3)
+        return list(numbers.T)
+
+    ids = defaultdict(set)
+    for key, i, _ in rows:
+        ids[key].add(i)
+    found_at = {}
+    for limit in ("10000", "2"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)
+        try:
+            found_at[limit] = {tuple(row) for row in shared_keys(docs, scan, ["key", "id", "value"]).collect()}
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {row for row in rows if len(ids[row[0]]) > 1}
+    assert found_at["10000"] == expected
+    assert found_at["2"] == expected
