@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import WORD_PATTERN, CachedEncoder, byte_characters, default_tokenizer, slices
+from .pieces import MAX_PIECES, WORD_PATTERN, CachedEncoder, byte_characters, default_tokenizer, slices
 from .storage import stored
 
 SEQUENCES_PER_BATCH = 256
@@ -43,26 +43,38 @@ class LibraryPieces:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or "(?!)")
         self.size = self.tokenizer.get_vocab_size()
         self.word = regex.compile(WORD_PATTERN)
         self.characters = {b: c for c, b in byte_characters().items()}
+        # Pieces differ by the marks around their words, so new pieces mostly hold known words.
+        self.known: dict[str, list[int]] = {}
+
+    def _encode_word(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
-        tokenize, out = self.tokenizer.model.tokenize, []
+        known, words_of, special, out = self.known, self.word.findall, self.special.search, []
+        if len(known) > MAX_PIECES:
+            known.clear()
         for piece in pieces:
-            if any(s in piece for s in self.special):
+            if special(piece):
                 out.append(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-            else:
-                words = (w.encode().decode("latin-1").translate(self.characters) for w in self.word.findall(piece))
-                out.append([t.id for w in words for t in tokenize(w)])
+                continue
+            ids = []
+            for word in words_of(piece):
+                if (found := known.get(word)) is None:
+                    found = known[word] = self._encode_word(word)
+                ids += found
+            out.append(ids)
         return out
 
 
 @cache
-def library_pieces(path: str) -> LibraryPieces:
-    """One per Python worker."""
-    return LibraryPieces(path)
+def library_encoder(path: str) -> CachedEncoder:
+    """One per Python worker, so that a task knows the pieces that earlier ones encoded."""
+    return CachedEncoder(LibraryPieces(path))
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -122,9 +134,8 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        pieces = library_pieces(path)
-        cached = CachedEncoder(pieces)
-        kind = pa.uint16() if max(pieces.size, end_id) <= 1 << 16 else pa.uint32()
+        cached = library_encoder(path)
+        kind = pa.uint16() if max(cached.encode_pieces.size, end_id) <= 1 << 16 else pa.uint32()
         ends = pa.list_(pa.struct([("doc_id", pa.int64()), ("end", pa.int32())]))
         schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length)), ("ends", ends)])
         written = 0

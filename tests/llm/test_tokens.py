@@ -102,3 +102,16 @@ def test_long_batches_are_encoded_in_small_runs():
     parts = list(bpe.encode(docs)([batch]))
     assert sum(part.num_rows for part in parts) == 40
     assert max(part.column("text").nbytes for part in parts) <= 600_000
+
+
+def test_a_word_is_encoded_once_whatever_marks_surround_it(library, monkeypatch):
+    encoded = []
+    encode = token_files.LibraryPieces._encode_word
+    monkeypatch.setattr(token_files.LibraryPieces, "_encode_word", lambda self, word: encoded.append(word) or encode(self, word), raising=False)
+    token_files.library_encoder.cache_clear()
+    texts = ["so harbour, harbour. harbour! (harbour", "one harbour; harbour? harbour,"]
+    for text in texts:  # as in two tasks of one worker
+        ids, _ = token_files.library_encoder(default_tokenizer()).encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoded.count(" harbour") == 1
+    token_files.library_encoder.cache_clear()
