@@ -1,8 +1,9 @@
 """Byte-level vocabularies, and encoding texts piece by piece with a cache.
 
 A byte-level tokenizer never joins a space to the word before it, so a text can be cut
-before every space that a word follows and the pieces encoded on their own.  Most pieces
-of a corpus repeat; each is encoded once per task and then looked up.
+before every space that a word follows and the pieces encoded on their own.  Nor does it join
+letters to a mark after them, which allows for cuts there too.  Most pieces of a corpus repeat;
+each is encoded once and then looked up.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from .shingles import text_bytes
 #: By first byte, the UTF-8 forms of white space beyond ASCII; all that begin with 0xC2 count as such.
 WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()) for c in range(0x800, 0x3001) if chr(c).isspace()])
 ASCII_SPACES = np.array([chr(c).isspace() for c in range(256)]) & (np.arange(256) < 0x80)
+ASCII_LETTERS = np.array([chr(c).isalpha() for c in range(256)]) & (np.arange(256) < 0x80)
 #: How the vocabulary's tokenizer splits text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_PIECES = 600_000
@@ -87,8 +89,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all ``texts`` one after another, and the number of each text's pieces."""
+def cut_pieces(texts: pa.Array, marks: str = "") -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all ``texts`` one after another, and the number of each text's pieces.
+
+    Texts are also cut between an ASCII letter and any of ``marks``, which are ASCII characters other than letters.
+    """
     data, offsets = text_bytes(texts)
     after = np.flatnonzero(data[:-1] == 0x20) + 1
     following = data[after]
@@ -100,6 +105,11 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     begins[after[~spaces] - 1] = True
     # A space that ends a text has the next text after it, not a word.
     begins[offsets[1:][np.diff(offsets) > 1] - 1] = False
+    if marks:
+        is_mark = np.zeros(256, bool)
+        is_mark[list(marks.encode())] = True
+        at = np.flatnonzero(is_mark[data[1:]])
+        begins[at[ASCII_LETTERS[data[at]]] + 1] = True
     begins[offsets] = True
     begins[-1] = False
     starts = np.flatnonzero(begins)
@@ -109,10 +119,12 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class CachedEncoder:
-    """Encodes texts through ``encode_pieces``, which maps distinct pieces to their token ids."""
+    """Encodes texts through ``encode_pieces``, which maps distinct pieces, cut at ``marks`` too, to their token ids."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Iterable[int]]], max_pieces: int = MAX_PIECES):
-        self.encode_pieces, self.max_pieces = encode_pieces, max_pieces
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], Iterable[Iterable[int]]], max_pieces: int = MAX_PIECES, marks: str = ""
+    ):
+        self.encode_pieces, self.max_pieces, self.marks = encode_pieces, max_pieces, marks
         self._clear()
 
     def _clear(self) -> None:
@@ -140,9 +152,9 @@ class CachedEncoder:
         """The token ids of all ``texts`` one after another, and the number of each text's tokens; a null text has none."""
         if len(self.codes) > self.max_pieces:
             self._clear()
-        pieces, counts = cut_pieces(texts)
+        pieces, counts = cut_pieces(texts, self.marks)
         distinct = pieces.dictionary_encode()
-        keys = distinct.dictionary.to_pylist()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = np.fromiter(map(self.codes.get, keys, itertools.repeat(-1)), np.int64, len(keys))
         missing = np.flatnonzero(found < 0)
         if len(missing):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -43,25 +44,36 @@ class LibraryPieces:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special) or "(?!)")
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
+        #: Where a piece may end after a letter without cutting a special token.
+        self.marks = "".join(set(string.punctuation + "\t\n\r") - set("".join(special)))
         self.size = self.tokenizer.get_vocab_size()
         self.word = regex.compile(WORD_PATTERN)
         self.characters = {b: c for c, b in byte_characters().items()}
-        # Pieces differ by the marks around their words, so new pieces mostly hold known words.
+        self.model, self.space = self.tokenizer.model, self.characters[0x20]
+        # Most pieces are one plain word, which the caller remembers; these are the words of all others.
         self.known: dict[str, list[int]] = {}
 
     def _encode_word(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        if word.isascii() and word.isprintable():
+            characters = word.replace(" ", self.space)
+        else:
+            characters = word.encode().decode("latin-1").translate(self.characters)
+        return [t.id for t in self.model.tokenize(characters)]
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
         known, words_of, special, out = self.known, self.word.findall, self.special.search, []
         if len(known) > MAX_PIECES:
             known.clear()
+        any_special = special("".join(pieces))
         for piece in pieces:
-            if special(piece):
+            if any_special and special(piece):
                 out.append(self.tokenizer.encode(piece, add_special_tokens=False).ids)
                 continue
+            if piece.isascii() and piece.removeprefix(" ").isalpha():
+                out.append(self._encode_word(piece))
+                continue
             ids = []
             for word in words_of(piece):
                 if (found := known.get(word)) is None:
@@ -74,7 +86,8 @@ class LibraryPieces:
 @cache
 def library_encoder(path: str) -> CachedEncoder:
     """One per Python worker, so that a task knows the pieces that earlier ones encoded."""
-    return CachedEncoder(LibraryPieces(path))
+    pieces = LibraryPieces(path)
+    return CachedEncoder(pieces, marks=pieces.marks)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

@@ -62,6 +62,15 @@ def test_pieces_are_cut_before_words_only(texts):
     assert pieces.cut_pieces(pa.array(["it is “so”  x ", " y"]))[0].to_pylist() == ["it", " is", " “so” ", " x ", " y"]
 
 
+def test_marks_after_words_make_no_new_pieces(library):
+    encoder = token_files.library_encoder.__wrapped__(default_tokenizer())
+    text = "a harbour, harbour. harbour's harbour\n\nx<|endoftext|> harbour!"
+    assert encoder.encode(pa.array([text, None, "a", ", b"]))[0].tolist() == [
+        i for part in (text, "a", ", b") for i in library.encode(part, add_special_tokens=False).ids
+    ]
+    assert [piece for piece in encoder.codes if "harbour" in piece] == [" harbour"]
+
+
 def test_empty_table(docs):
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
 
