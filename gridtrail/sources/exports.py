@@ -21,6 +21,8 @@ WORKBOOK = (
 def read_documents(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
     """The documents under ``path`` as ``doc`` (of ``schema``), and the broken ones as ``origin, text``.
 
+    ``doc`` is null for a broken document.  A filter on it would parse every document again, so readers
+    that unnest ``doc`` anyway, which skips nulls, leave it out.
     Columns that the folder names hold, such as ``manuf=...``, come along.  Blank lines are no documents.
     """
     lines = spark.read.text(path)
@@ -29,7 +31,7 @@ def read_documents(spark: SparkSession, path: str, schema: str) -> tuple[DataFra
     bad = F.col("doc").isNull() | F.col(f"doc.{BROKEN}").isNotNull()
     folders = [c for c in lines.columns if c not in ("value", "doc", "origin")]
     return (
-        lines.where(~bad).select(*folders, F.col("doc").dropFields(BROKEN).alias("doc")),
+        lines.select(*folders, F.when(~bad, F.col("doc").dropFields(BROKEN)).alias("doc")),
         lines.where(bad).select(*folders, "origin", F.col("value").alias("text")),
     )
 
@@ -37,7 +39,7 @@ def read_documents(spark: SparkSession, path: str, schema: str) -> tuple[DataFra
 def read_records(spark: SparkSession, path: str, fields: str) -> tuple[DataFrame, DataFrame]:
     """Exported ``{id, fields}`` records as a table with ``id`` and the typed ``fields``, and the broken lines."""
     docs, broken = read_documents(spark, path, f"id string, fields struct<{fields}>")
-    return docs.select("doc.id", "doc.fields.*"), broken
+    return docs.where("doc IS NOT NULL").select("doc.id", "doc.fields.*"), broken
 
 
 def read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -34,3 +34,14 @@ def test_ragged_workbook_rows(spark, tmp_path):
         ("Acme", "P1", 2, 0, None, True, 0.5, None),
     ]
     assert [(r.manuf, r.text) for r in broken.collect()] == [("Acme", document[:60])]
+
+
+def test_workbooks_are_parsed_once(spark, tmp_path):
+    whole = '{"sheets": [{"properties": {"title": "P1"}, "data": [{"rowData": [{"values": [{"formattedValue": "a"}]}]}]}]}'
+    # Cut off or odd on purpose: of the documents below only the first holds cells.
+    lines = [whole, whole[:-1], "{}", '{"sheets": null}', '{"sheets": []}', "null", " "]
+    (tmp_path / "book.json").write_text("\n".join(lines), encoding="utf-8")
+    cells, broken = read_workbooks(spark, str(tmp_path))
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(r.sheet, r.value) for r in cells.collect()] == [("P1", "a")]
+    assert sorted(r.text for r in broken.collect()) == sorted([whole[:-1], "null"])
