schedule_quality_run: pick the snapshots that reports look at from the history once

Symptom: the quality run read the stored snapshots about fifty times over to count seven reports.
Evidence: on 24,362 stored value snapshots it read 1,241,233 rows, with 123 Parquet scans in its plans. Six of the seven reports need only each sheet's newest snapshot and its two-week baseline, and each searched the whole history for them several times.
Fix: these few snapshots, of values and of colours, are picked once and kept in the checkpoint folder, and the six reports read them there. Date slips still read the whole history.
Effect: at 1 GB of input CPU 1326 -> 1015 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 4.59 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 5259 -> 3787 s, shuffle 11.91 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 107.24 -> 26.90 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1442 -> 955 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 4.59 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -234,7 +234,19 @@ def _live_row_changed(cur_v, cur_c, base_v, base_c) -> Column:
     return F.exists(keys, differs)
 
 
-def changed_sheets(values: DataFrame, colors: DataFrame, as_of, baseline_days: int = 14) -> DataFrame:
+# A sheet is compared with its newest snapshot from before this many days.
+BASELINE_DAYS = 14
+
+
+def current_and_baseline_keys(history: DataFrame, as_of, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """The keys of each sheet's newest snapshot and of its newest one before ``as_of - baseline_days``."""
+    cutoff = _ts(as_of) - F.expr(f"INTERVAL {int(baseline_days)} DAYS")
+    earlier = F.when(F.col("created_at") < cutoff, F.col("created_at"))
+    newest = history.groupBy(*SHEET_KEY).agg(F.array(F.max("created_at"), F.max(earlier)).alias("times"))
+    return newest.select(*SHEET_KEY, F.explode(F.array_distinct("times")).alias("created_at"))
+
+
+def changed_sheets(values: DataFrame, colors: DataFrame, as_of, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Latest snapshot against the newest one before ``as_of - baseline_days``.
 
     Only the current and baseline snapshots are read in full.  Their rows

@@ -122,7 +122,7 @@ def snapshot_as_of(history: DataFrame, cutoff) -> DataFrame:
 MAX_BROADCAST_KEYS = 500_000
 
 
-def restrict_to(history: DataFrame, keys: DataFrame, on: list[str] = SNAPSHOT_KEY) -> DataFrame:
+def restrict_to(history: DataFrame, keys: DataFrame, on: list[str] = SNAPSHOT_KEY, null_safe: bool = False) -> DataFrame:
     """Rows of ``history`` whose key is in ``keys`` (a semi-join).
 
     ``keys`` has one row per sheet (or per chosen snapshot), which is far
@@ -130,8 +130,12 @@ def restrict_to(history: DataFrame, keys: DataFrame, on: list[str] = SNAPSHOT_KE
     broadcast when it holds at most ``MAX_BROADCAST_KEYS`` rows, so the
     history's content is filtered in place instead of being shuffled.
     Beyond that bound the semi-join shuffles on the key.
+    A key that holds a null matches nothing unless ``null_safe`` is set.
     """
     k = keys.select(*on)
     if k.count() <= MAX_BROADCAST_KEYS:
         k = F.broadcast(k)
+    if null_safe:
+        k = k.toDF(*[f"key_{c}" for c in on])
+        on = [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in on]
     return history.join(k, on=on, how="left_semi")

@@ -91,8 +91,13 @@ def changed_sheets(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) ->
     return _as_timestamp(out, "current_at", "baseline_at")
 
 
-def stale_sheets(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return change_ops.stale_sheets(_values(spark, base), _colors(spark, base), _manufacturers(spark, base), as_of)
+def stale_sheets(
+    spark: SparkSession, base: str, as_of: str = REPORT_AS_OF, values: DataFrame | None = None, colors: DataFrame | None = None
+) -> DataFrame:
+    """``values`` and ``colors`` are read from ``base`` unless a caller holds the snapshots that count."""
+    values = _values(spark, base) if values is None else values
+    colors = _colors(spark, base) if colors is None else colors
+    return change_ops.stale_sheets(values, colors, _manufacturers(spark, base), as_of)
 
 
 def parse_milestone_dates(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changes as change_ops
 from ..operators import quality as q
+from ..operators.snapshots import restrict_to
 from ..session import checkpointed
 from ..sources.tables import read_table
 from ..sources.versions import write_version
@@ -21,6 +22,11 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
+def _values(spark, base, given: DataFrame | None) -> DataFrame:
+    """The stored values, or the part of them that a caller holds already."""
+    return _t(spark, base, "schedule_values") if given is None else given
+
+
 def validate_schedule_rows(spark: SparkSession, base: str) -> DataFrame:
     return _as_timestamp(q.validate_rows(_t(spark, base, "schedule_values")), "created_at")
 
@@ -29,24 +35,26 @@ def empty_cells_by_column(spark: SparkSession, base: str) -> DataFrame:
     return q.empty_cells_by_column(_t(spark, base, "schedule_values"))
 
 
-def fill_rate_by_manufacturer(spark: SparkSession, base: str) -> DataFrame:
-    return q.fill_rate_by_manufacturer(_t(spark, base, "schedule_values"))
+def fill_rate_by_manufacturer(spark: SparkSession, base: str, values: DataFrame | None = None) -> DataFrame:
+    return q.fill_rate_by_manufacturer(_values(spark, base, values))
 
 
-def date_validity_by_manufacturer(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return q.date_validity_by_manufacturer(_t(spark, base, "schedule_values"), _t(spark, base, "project_stages"), as_of)
+def date_validity_by_manufacturer(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF, values: DataFrame | None = None) -> DataFrame:
+    return q.date_validity_by_manufacturer(_values(spark, base, values), _t(spark, base, "project_stages"), as_of)
 
 
-def invalid_date_cells(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return q.invalid_date_cells(_t(spark, base, "schedule_values"), _t(spark, base, "project_stages"), as_of)
+def invalid_date_cells(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF, values: DataFrame | None = None) -> DataFrame:
+    return q.invalid_date_cells(_values(spark, base, values), _t(spark, base, "project_stages"), as_of)
 
 
-def code_count_mismatches(spark: SparkSession, base: str) -> DataFrame:
-    return q.code_count_mismatches(_t(spark, base, "schedule_values"))
+def code_count_mismatches(spark: SparkSession, base: str, values: DataFrame | None = None) -> DataFrame:
+    return q.code_count_mismatches(_values(spark, base, values))
 
 
-def flagged_yellow_dates(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return q.flagged_yellow_dates(_t(spark, base, "schedule_values"), _t(spark, base, "schedule_colors"), as_of)
+def flagged_yellow_dates(
+    spark: SparkSession, base: str, as_of: str = REPORT_AS_OF, values: DataFrame | None = None, colors: DataFrame | None = None
+) -> DataFrame:
+    return q.flagged_yellow_dates(_values(spark, base, values), _t(spark, base, "schedule_colors") if colors is None else colors, as_of)
 
 
 def current_process_stage(spark: SparkSession, base: str) -> DataFrame:
@@ -113,19 +121,30 @@ QUALITY_RUN_REPORTS = [
 
 
 def quality_reports(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> dict[str, DataFrame]:
+    """The reports by name.
+
+    All but the slips look only at each sheet's newest snapshot and its baseline.  These few are picked
+    from the history once and kept in the checkpoint folder, so that no report searches the history again.
+    """
+    stored = _t(spark, base, "schedule_values")
+    keys = checkpointed(change_ops.current_and_baseline_keys(stored, as_of))
+    values = checkpointed(restrict_to(stored, keys, null_safe=True))
+    colors = checkpointed(restrict_to(_t(spark, base, "schedule_colors"), keys, null_safe=True))
     return {
-        "code_count_mismatches": code_count_mismatches(spark, base),
-        "invalid_date_cells": invalid_date_cells(spark, base, as_of),
-        "stale_sheets": stale_sheets_report(spark, base, as_of),
-        "flagged_yellow_dates": flagged_yellow_dates(spark, base, as_of),
+        "code_count_mismatches": code_count_mismatches(spark, base, values),
+        "invalid_date_cells": invalid_date_cells(spark, base, as_of, values),
+        "stale_sheets": stale_sheets_report(spark, base, as_of, values, colors),
+        "flagged_yellow_dates": flagged_yellow_dates(spark, base, as_of, values, colors),
         "date_slips": history.date_slips(spark, base),
-        "fill_rate_by_manufacturer": fill_rate_by_manufacturer(spark, base),
-        "date_validity_by_manufacturer": date_validity_by_manufacturer(spark, base, as_of),
+        "fill_rate_by_manufacturer": fill_rate_by_manufacturer(spark, base, values),
+        "date_validity_by_manufacturer": date_validity_by_manufacturer(spark, base, as_of, values),
     }
 
 
-def stale_sheets_report(spark: SparkSession, base: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return history.stale_sheets(spark, base, as_of)
+def stale_sheets_report(
+    spark: SparkSession, base: str, as_of: str = REPORT_AS_OF, values: DataFrame | None = None, colors: DataFrame | None = None
+) -> DataFrame:
+    return history.stale_sheets(spark, base, as_of, values, colors)
 
 
 def _count_rows(reports: dict[str, DataFrame]) -> DataFrame:

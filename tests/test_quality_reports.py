@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridtrail.functions.parsing import color_name, pair_status
 from gridtrail.operators.quality import PROCESS_PAIRS
@@ -94,3 +95,25 @@ def test_current_stage_is_the_last_pair_with_a_status(spark, medium, values, col
             want[key] = next((x for x in reversed(found) if x[0] is not None), (None, None))
     got = {(r.manuf, r.sheet_name, r.row_no): (r.status, r.process) for r in quality.current_process_stage(spark, medium).collect()}
     assert any(s for s, _ in got.values()) and got == dict(want)
+
+
+def test_run_reads_the_history_once_for_all_reports_on_newest_snapshots(spark, small, tmp_path):
+    """Each report of the run holds what it holds on its own, also where keys are null and snapshots are stored twice."""
+    base = str(tmp_path)
+    for name in ("schedule_values", "schedule_colors", "project_stages", "manufacturers"):
+        table = spark.read.parquet(os.path.join(small, name + ".parquet"))
+        if name.startswith("schedule"):
+            manuf, last = table.agg(F.min("manuf"), F.max("created_at")).first()
+            newest_rows = table.where(F.col("created_at") == F.lit(last).cast(table.schema["created_at"].dataType))
+            nulls = [newest_rows.withColumn(c, F.lit(None).cast(table.schema[c].dataType)) for c in ("manuf", "sheet_name", "created_at")]
+            for more in [table.where(F.col("manuf") == manuf), *nulls]:
+                table = table.unionByName(more)
+        table.write.parquet(os.path.join(base, name + ".parquet"))
+    reports = quality.quality_reports(spark, base)
+    assert list(reports) == quality.QUALITY_RUN_REPORTS
+    for name, report in reports.items():
+        alone = getattr(quality, name, None) or getattr(quality.history, name)
+        want = sorted(map(repr, alone(spark, base).collect()))
+        assert sorted(map(repr, report.collect())) == want
+        assert name == "date_slips" or not any("schedule_" in file for file in report.inputFiles())
+    assert any("manuf=None" in repr(row) for row in reports["stale_sheets"].collect())
