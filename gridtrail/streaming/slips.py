stream_slip_watch: read contents only from the batches that hold the compared snapshots

Symptom: each batch of the slip watch read the contents of the whole store three times, so a batch cost more the longer the watch had run.
Evidence: Spark's event log of a local run over 2,603 stored snapshots shows 80,097 rows read in 42 stages that read tables. On a smaller table the scans of the store grow from 71 rows in the first batch to 426 in the sixth.
Fix: the keys of the touched sheets are read once a batch instead of twice. They also tell which batches stored the snapshots to compare, and only the folders of those batches are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 1592 s, shuffle 0.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 35.10 -> 23.64 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 342 -> 140 MB; at 6 GB of input CPU 5969 -> 5781 s, shuffle 3.03 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 201.29 -> 119.50 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 224 -> 224 MB; with hot keys, at 1 GB of input CPU 1496 -> 1690 s, shuffle 0.53 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 35.03 -> 23.63 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 342 -> 140 MB.

@@ -8,8 +8,9 @@ Arriving snapshot rows are processed per micro-batch (``foreachBatch``):
 2. for the sheets the batch touches, the snapshot keys in the store (keys
    only, no content) give the consecutive pairs before and after it.  A new
    snapshot adds pairs, and a late one also parts a pair that was consecutive;
-3. only the snapshots of added and parted pairs are compared, and their slips
-   are appended to the log ``slips/batch=<id>`` as ``added`` or ``withdrawn``.
+3. only the snapshots of added and parted pairs are compared, read from the
+   folders of the batches that brought them, and their slips are appended to
+   the log ``slips/batch=<id>`` as ``added`` or ``withdrawn``.
 
 A batch therefore writes what it changed and nothing else.  A parted pair
 never becomes consecutive again, so the current slips are those added and
@@ -45,6 +46,13 @@ def pair_slips(history: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def batches_of(keys: DataFrame, pairs: DataFrame) -> list[int]:
+    """The batches that stored a snapshot of ``pairs``; contents are read from their folders only."""
+    earlier = pairs.select(*SHEET_KEY, F.col("prev_created_at").alias("created_at"))
+    snapshots = pairs.select(*SNAPSHOT_KEY).unionByName(earlier)
+    return [r.batch for r in keys.join(snapshots, on=SNAPSHOT_KEY, how="left_semi").select("batch").distinct().collect()]
+
+
 class SlipWatch:
     """State folders of one watch: ``store`` (snapshots) and ``slips`` (results)."""
 
@@ -60,7 +68,7 @@ class SlipWatch:
         rows.write.mode("append").option("compression", "zstd").parquet(os.path.join(self.store, f"batch={batch_id}"))
         touched = rows.select(*SHEET_KEY).distinct()
         store = self.spark.read.parquet(self.store)
-        keys = store.select(*SNAPSHOT_KEY, "batch").join(touched, on=SHEET_KEY, how="left_semi")
+        keys = checkpointed(store.select(*SNAPSHOT_KEY, "batch").join(touched, on=SHEET_KEY, how="left_semi"))
         before = change_ops.snapshot_pairs(keys.where(F.col("batch") != batch_id)).select(*PAIR)
         after = change_ops.snapshot_pairs(keys).select(*PAIR)
         pairs = after.join(before, on=PAIR, how="left_anti").withColumn("change", F.lit("added"))
@@ -71,7 +79,8 @@ class SlipWatch:
             of = pairs.where(F.col("change") == change).select(*PAIR)
             if of.isEmpty():
                 continue
-            kept = store if change == "added" else store.where(F.col("batch") != batch_id)
+            held = batches_of(keys if change == "added" else keys.where(F.col("batch") != batch_id), of)
+            kept = store.where(F.col("batch").isin(held))
             slips = pair_slips(kept.select(*SNAPSHOT_KEY, "content"), of).withColumn("change", F.lit(change))
             slips.write.mode("append").parquet(os.path.join(self.slips, f"batch={batch_id}"))
 

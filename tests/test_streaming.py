@@ -60,3 +60,24 @@ def test_stored_contents_are_not_shuffled_to_pick_sheets(spark, small, tmp_path,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert compared and not any("Exchange" in plan for plan in compared)
+
+
+def test_contents_are_read_from_the_batches_that_hold_them(spark, tmp_path, monkeypatch):
+    compared, compare = [], slips.pair_slips
+
+    def seen(history, pairs):
+        files = [r[0] for r in history.select(F.input_file_name()).distinct().collect()]
+        compared.append(sorted({file.split("batch=")[1].split("/")[0] for file in files}))
+        return compare(history, pairs)
+
+    monkeypatch.setattr(slips, "pair_slips", seen)
+    watch = SlipWatch(spark, str(tmp_path / "watch"))
+    # Days of one made-up sheet: the third day comes late, the second one is stored twice, one row names no sheet.
+    for batch, days in enumerate([[1], [2], [4], [2, 3], [5]]):
+        rows = [(f"2026-01-0{d}", "M", "P1", f'[{{"_row_number": 1, "po_item": "1.1", "shipment_date": "2026-03-0{d}"}}]') for d in days]
+        rows.append((f"2026-01-0{batch + 1}", "M", None, "[]"))
+        table = spark.createDataFrame(rows, "created_at string, manuf string, sheet_name string, content string")
+        watch.process(table.withColumn("created_at", F.to_timestamp("created_at")), batch)
+    # The late day adds two pairs and parts the one of days 2 and 4.
+    assert compared == [["0", "1"], ["1", "2"], ["1", "2", "3"], ["1", "2"], ["2", "4"]]
+    assert sorted((r.created_at.day, r.days) for r in watch.result().collect()) == [(2, 1), (3, 1), (4, 1), (5, 1)]
